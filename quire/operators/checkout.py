@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,30 +66,6 @@ def store_customer_ids(accounts: DataFrame, resolved: DataFrame) -> DataFrame:
             .drop("_new_id").select(*accounts.columns))
 
 
-def apply_updates(table: DataFrame, changes: DataFrame, key: str, order: str, as_of: dt.datetime,
-                  columns: list[str]) -> DataFrame:
-    """Keyed update: the highest-``order`` change per key wins; matched rows get ``updated_at = as_of``.
-
-    Every matched row is stamped, changed or not. Changes for keys the table
-    lacks insert nothing. Columns in ``columns`` absent from ``table`` are added
-    (null for unmatched rows).
-    """
-    latest = changes.groupBy(key).agg(
-        *[F.max_by(F.struct(F.col(c).alias("v")), F.col(order)).alias(f"_w_{c}") for c in columns])
-    joined = table.join(latest.withColumn("_matched", F.lit(True)), key, "left")
-    matched = F.col("_matched").isNotNull()
-    out = []
-    for c in table.columns:
-        if c in columns:
-            out.append(F.when(matched, F.col(f"_w_{c}")["v"]).otherwise(F.col(c)).alias(c))
-        elif c == "updated_at":
-            out.append(F.when(matched, F.lit(as_of)).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    out += [F.when(matched, F.col(f"_w_{c}")["v"]).alias(c) for c in columns if c not in table.columns]
-    return joined.select(*out)
-
-
 def checkout_conversion(requests: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Share of checkout requests per month and price followed by a completed checkout.
 
