@@ -1,6 +1,6 @@
 """Billing jobs: webhook deliveries into account state, and their reports.
 
-The signing secret comes from the ``quire.webhook.secret`` setting. Without it
+The signing secret comes from the ``spark.quire.webhook.secret`` setting. Without it
 the jobs use ``PLACEHOLDER_SECRET``, a non-secret key for sample data only.
 """
 
@@ -14,7 +14,7 @@ from quire.operators import teams as team_ops
 from quire.plans.common import Tables, write_table
 from quire.session import as_of
 
-SECRET_CONF = "quire.webhook.secret"
+SECRET_CONF = "spark.quire.webhook.secret"
 #: Signing key of the sample delivery log; not a real credential.
 PLACEHOLDER_SECRET = "whsec_dummy_signing_key_0000"
 

@@ -9,11 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Setting that overrides the reporting instant used by the bundled jobs.
-AS_OF_CONF = "quire.as_of"
-#: Reporting instant used when ``quire.as_of`` is not set (UTC).
+AS_OF_CONF = "spark.quire.as_of"
+#: Reporting instant used when ``spark.quire.as_of`` is not set (UTC).
 DEFAULT_AS_OF = "2024-06-15 00:00:00"
 #: Setting that overrides where jobs write their tables.
-OUTPUT_CONF = "quire.output.dir"
+OUTPUT_CONF = "spark.quire.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "quire", **conf: str) -> SparkSession:
@@ -35,7 +35,7 @@ def build_session(master: str | None = None, app_name: str = "quire", **conf: st
 
 
 def as_of(spark: SparkSession) -> _dt.datetime:
-    """The reporting instant: ``quire.as_of`` if set, else ``DEFAULT_AS_OF`` (UTC)."""
+    """The reporting instant: ``spark.quire.as_of`` if set, else ``DEFAULT_AS_OF`` (UTC)."""
     text = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
     return _dt.datetime.fromisoformat(text).replace(tzinfo=_dt.timezone.utc)
 
@@ -43,7 +43,7 @@ def as_of(spark: SparkSession) -> _dt.datetime:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for job outputs and checkpoints.
 
-    Order of preference: ``quire.output.dir``, ``spark.checkpoint.dir``, the
+    Order of preference: ``spark.quire.output.dir``, ``spark.checkpoint.dir``, the
     SparkContext checkpoint folder. A local session with none of them gets a
     fresh temporary folder; a cluster session must name a shared folder.
     """
@@ -55,7 +55,7 @@ def shared_dir(spark: SparkSession) -> str:
         if candidate:
             return candidate.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir (or quire.output.dir) to a folder shared by the cluster")
+        raise RuntimeError("set spark.checkpoint.dir (or spark.quire.output.dir) to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="quire-")
     spark.conf.set(OUTPUT_CONF, folder)
     return folder

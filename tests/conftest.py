@@ -33,7 +33,7 @@ def spark():
     session = build_session(
         "local[4]", "quire-tests",
         **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": f"{scratch}/checkpoints",
-           "quire.output.dir": f"{scratch}/out", "spark.driver.memory": "4g"})
+           "spark.quire.output.dir": f"{scratch}/out", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
