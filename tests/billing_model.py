@@ -113,3 +113,38 @@ def replay(accounts: list[dict], deliveries: list[dict], subscriptions: dict, pr
                 a.update(patch)
                 a["updated_at"] = when
     return state
+
+
+def decoded(row):
+    """The flattened fields of one delivery, or None when the body is not an event."""
+    doc = parse(row["body"])
+    if doc is None:
+        return None
+    obj = ((doc.get("data") or {}).get("object")) or {}
+    items = ((obj.get("items") or {}).get("data")) or []
+    fields = obj.get("custom_fields") or []
+
+    def custom(key):
+        hits = [f for f in fields if f.get("key") == key]
+        return ((hits[0].get("text") or {}).get("value")) if hits else None
+
+    created = doc.get("created")
+    return {
+        "seq": row["seq"], "received_at": _utc(row["received_at"]), "event_type": doc["type"],
+        "event_created": _ts(created) if isinstance(created, int) else None,
+        "object_id": obj.get("id"), "email": obj.get("email"), "customer": obj.get("customer"),
+        "subscription": obj.get("subscription"), "status": obj.get("status"),
+        "current_period_end": _ts(obj.get("current_period_end")),
+        "price_id": ((items[0].get("price") or {}).get("id")) if items else None,
+        "first_name": custom("first_name"), "last_name": custom("last_name"),
+        "phone": (obj.get("customer_details") or {}).get("phone"),
+    }
+
+
+def distinct_deliveries(deliveries):
+    seen, out = set(), []
+    for row in sorted(deliveries, key=lambda r: r["seq"]):
+        if row["seq"] not in seen:
+            seen.add(row["seq"])
+            out.append(row)
+    return out
