@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import settings_json as sj
+from quire.functions.parallel import spread
 
 
 def _page(doc: Column, key: str) -> Column:
@@ -28,7 +29,8 @@ def flatten_settings(builds: DataFrame) -> DataFrame:
     typo = sj.parse(F.col("typography"))
     layout = sj.parse(F.col("layout"))
     body_font = _typo(typo, "body.font")
-    return builds.select(
+    docs = spread(builds.select("id", "page_settings", "typography", "layout"), "id")
+    return docs.select(
         F.col("id").alias("build_id"),
         _page(page, "pageSize").alias("page_size"),
         _page(page, "orientation").alias("orientation"),

@@ -90,7 +90,7 @@ def subscription_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def account_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account state after each verified billing event that touched it."""
     t = Tables(spark, data_dir)
-    events = bill.accepted_events(t.billing_events, signing_secret(spark))
+    events = write_table(bill.accepted_events(t.billing_events, signing_secret(spark)), "billing_accepted_events")
     return bill.account_history(t.accounts, events, t.subscriptions, t.prices)
 
 
