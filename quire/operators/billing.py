@@ -22,11 +22,12 @@ customer or account with a huge share of events costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import webhooks as wh
 from quire.functions.joins import bounded_broadcast
+from quire.functions.scan import carry_forward, next_in_key
 from quire.sources.tables import ACCOUNT_COLUMNS
 
 #: Account columns written by billing events, besides the customer id and updated_at.
@@ -271,8 +272,8 @@ def _customer_intervals(accounts: DataFrame, link_rows: DataFrame) -> DataFrame:
     The stored id holds until the account's first link; each link's id holds
     from its seq until the next link for that e-mail.
     """
-    per_email = link_rows.withColumn(
-        "hi", F.coalesce(F.lead("seq").over(Window.partitionBy("email").orderBy("seq")), F.lit(_MAX_SEQ)))
+    per_email = next_in_key(link_rows, "email", "seq", name="next_link").withColumn(
+        "hi", F.coalesce(F.col("next_link"), F.lit(_MAX_SEQ)))
     first = link_rows.groupBy("email").agg(F.min("seq").alias("first_link"))
     holders = accounts.select("user_id", "email", "stripe_customer_id")
     initial = (holders.join(first, "email", "left")
@@ -328,18 +329,22 @@ def account_history(accounts: DataFrame, events: DataFrame, subscriptions: DataF
                     prices: DataFrame) -> DataFrame:
     """Account state after each event that touched it, with the tier before the event.
 
-    A window per account carries the last write of each column forward.
+    Each column's last write is carried forward per account with a chunked
+    scan, so an account with a huge share of events does not land in one task.
     """
     touched = matched_patches(accounts, events, subscriptions, prices)
-    stored = accounts.select("user_id", *[F.col(c).alias(f"s_{c}") for c in ("stripe_customer_id",) + PATCH_COLUMNS])
-    w = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = [F.coalesce(F.last(F.col(f"w_{c}"), ignorenulls=True).over(w), F.struct(F.col(f"s_{c}").alias("v")))["v"]
-             .alias(c) for c in ("stripe_customer_id",) + PATCH_COLUMNS]
-    history = touched.join(stored, "user_id").select("user_id", "seq", "event_type", *state,
-                                                     F.col("received_at").alias("updated_at"), "s_tier")
-    before = F.lag("tier").over(Window.partitionBy("user_id").orderBy("seq"))
-    return history.select("user_id", "seq", "event_type", F.coalesce(before, F.col("s_tier")).alias("old_tier"),
-                          *[F.col(c) for c in ("stripe_customer_id",) + PATCH_COLUMNS], "updated_at")
+    columns = ("stripe_customer_id",) + PATCH_COLUMNS
+    carried = carry_forward(touched, "user_id", "seq", [f"w_{c}" for c in columns], suffix="_now",
+                            before=("w_tier",))
+    stored = accounts.select(F.col("user_id").alias("_uid"), *[F.col(c).alias(f"s_{c}") for c in columns])
+    state = carried.join(stored, carried["user_id"] == stored["_uid"])
+
+    def value(written: str, c: str) -> Column:
+        return F.coalesce(F.col(written), F.struct(F.col(f"s_{c}").alias("v")))["v"]
+
+    return state.select("user_id", "seq", "event_type", value("w_tier_before", "tier").alias("old_tier"),
+                        *[value(f"w_{c}_now", c).alias(c) for c in columns],
+                        F.col("received_at").alias("updated_at"))
 
 
 def tier_changes(history: DataFrame) -> DataFrame:

@@ -113,17 +113,23 @@ def check_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def _dangling_flags(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """Rows of table ``name`` with a flag telling whether any of its references dangles."""
-    df = tables[name]
+def _dangling_rows(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One row (findings) with the number of rows of ``name`` holding a dangling reference.
+
+    Rows are first counted per combination of their reference values, so a
+    value held by a huge share of rows reaches the parent join as one row.
+    """
+    refs = [(column, parent, parent_column) for child, column, parent, parent_column in REFERENCES
+            if child == name]
+    if not refs:
+        return tables[name].agg(F.lit(0).cast("long").alias("findings"))
+    df = tables[name].groupBy(*[c for c, _, _ in refs]).agg(F.count(F.lit(1)).alias("_rows"))
     dangling = F.lit(False)
-    for child, column, parent, parent_column in REFERENCES:
-        if child != name:
-            continue
+    for column, parent, parent_column in refs:
         parents = tables[parent].select(F.col(parent_column).alias(f"_p_{column}")).distinct()
         df = df.join(parents, F.col(column) == F.col(f"_p_{column}"), "left")
         dangling = dangling | (F.col(column).isNotNull() & F.col(f"_p_{column}").isNull())
-    return df.select(dangling.alias("dangling"))
+    return df.agg(F.coalesce(F.sum(F.when(dangling, F.col("_rows"))), F.lit(0)).cast("long").alias("findings"))
 
 
 def integrity_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,7 +143,7 @@ def integrity_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
             any_null = any_null | F.col(c).isNull()
         parts.append(df.agg(F.count_if(any_null).alias("findings"))
                      .select(F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"), "findings"))
-        parts.append(_dangling_flags(tables, name).agg(F.count_if("dangling").alias("findings"))
+        parts.append(_dangling_rows(tables, name)
                      .select(F.lit(name).alias("table_name"), F.lit("dangling_reference").alias("rule"), "findings"))
     parts.append(tables["accounts"].agg(F.count_if(_tier_off_domain()).alias("findings"))
                  .select(F.lit("accounts").alias("table_name"), F.lit("tier_domain").alias("rule"), "findings"))

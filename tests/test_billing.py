@@ -136,3 +136,34 @@ def test_relinked_customer_moves_matching(spark):
         _delivery(2, "customer.created", {"id": "new", "email": "e@example.com"}),
         _delivery(3, "invoice.payment_succeeded", {"customer": "old"})])
     assert (out["u"].stripe_customer_id, out["u"].subscription_status) == ("new", "past_due")
+
+
+def _history_model(accounts, raw, subs, prices):
+    """State after each touching delivery, from the sequential model applied one delivery at a time."""
+    states = {a["user_id"]: dict(a) for a in accounts}
+    out = []
+    for row in model.distinct_deliveries(raw):
+        before = {k: dict(v) for k, v in states.items()}
+        after = model.replay(list(before.values()), [row], subs, prices, SECRET)
+        for uid, state in after.items():
+            if state != before[uid]:
+                out.append((uid, row["seq"], before[uid]["tier"], state))
+            elif state["updated_at"] != before[uid]["updated_at"]:
+                out.append((uid, row["seq"], before[uid]["tier"], state))
+        states = after
+    return out
+
+
+def test_history_matches_sequential_model(spark, data_dir):
+    accounts = _rows(data_dir, "SELECT * FROM accounts")
+    for a in accounts:
+        for k in ("current_period_end", "updated_at", "created_at"):
+            a[k] = model._utc(a[k])
+    raw = _rows(data_dir, "SELECT * FROM billing_events")
+    subs = {r["id"]: r for r in _rows(data_dir, "SELECT * FROM subscriptions")}
+    prices = {r["price_id"]: r["tier"] for r in _rows(data_dir, "SELECT * FROM prices")}
+    cols = ["stripe_customer_id", "tier", "stripe_subscription_id", "subscription_status", "current_period_end",
+            "first_name", "last_name", "phone", "updated_at"]
+    want = [(uid, seq, old, *[s[c] for c in cols]) for uid, seq, old, s in _history_model(accounts, raw, subs, prices)]
+    got = plans.account_state_history(spark, data_dir).select("user_id", "seq", "old_tier", *cols)
+    assert normalize(tuple(r) for r in got.collect()) == normalize(want)
