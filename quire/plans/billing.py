@@ -128,3 +128,19 @@ def checkout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     events = bill.accepted_events(t.billing_events, signing_secret(spark))
     return conversion(t.checkout_requests, t.accounts, events)
+
+
+SUBSCRIPTION_RECONCILIATION_SQL = """
+WITH r AS (
+  SELECT a.user_id, a.stripe_subscription_id,
+         CASE WHEN s.id IS NULL THEN ['missing']
+              ELSE list_filter([CASE WHEN s.customer IS DISTINCT FROM a.stripe_customer_id THEN 'customer' END,
+                                CASE WHEN s.status IS DISTINCT FROM a.subscription_status THEN 'status' END,
+                                CASE WHEN p.tier IS DISTINCT FROM a.tier THEN 'tier' END], x -> x IS NOT NULL)
+         END AS issues
+  FROM accounts a
+  LEFT JOIN subscriptions s ON s.id = a.stripe_subscription_id
+  LEFT JOIN prices p ON p.price_id = s.price_id
+  WHERE a.stripe_subscription_id IS NOT NULL AND a.stripe_subscription_id <> '')
+SELECT * FROM r WHERE len(issues) > 0
+"""

@@ -102,3 +102,23 @@ CHECK_REFERENCES_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS table_name, '{col}' AS column_name, {col} AS value, COUNT(*) AS orphan_rows FROM {c} "
     f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {col}"
     for c, col, p, pc in _REFS)
+
+_DUPLICATE_KEYS = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, {c} AS k FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1"
+     for t, c in _UNIQUE]
+    + ["SELECT 'team_members', team_id || '|' || email FROM team_members WHERE team_id IS NOT NULL "
+       "AND email IS NOT NULL GROUP BY team_id, email HAVING COUNT(*) > 1"])
+
+INTEGRITY_SUMMARY_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, 'not_null' AS rule, COUNT(*) AS findings FROM {t} WHERE "
+     + " OR ".join(f"{c} IS NULL" for c in cols) for t, cols in _NOT_NULL.items()]
+    + ["SELECT 'accounts', 'tier_domain', COUNT(*) FROM accounts "
+       "WHERE tier NOT IN ('free', 'starter', 'author', 'publisher')",
+       f"SELECT table_name, 'duplicate_key', COUNT(*) FROM ({_DUPLICATE_KEYS}) GROUP BY table_name"]
+    + [f"SELECT '{t}', 'dangling_reference', COUNT(*) FROM {t} WHERE {c} IS NOT NULL "
+       f"AND {c} NOT IN (SELECT id FROM auth_users WHERE id IS NOT NULL)"
+       for t, c in (("accounts", "user_id"), ("builds", "user_id"), ("templates", "user_id"), ("teams", "owner_id"),
+                    ("usage_logs", "user_id"))]
+    + ["SELECT 'team_members', 'dangling_reference', COUNT(*) FROM team_members WHERE "
+       "(user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM auth_users WHERE id IS NOT NULL)) OR "
+       "(team_id IS NOT NULL AND team_id NOT IN (SELECT id FROM teams WHERE id IS NOT NULL))"]) + ") WHERE findings > 0"

@@ -50,17 +50,25 @@ def shared_dir(spark: SparkSession) -> str:
     for candidate in (
         spark.conf.get(OUTPUT_CONF, None),
         spark.conf.get("spark.checkpoint.dir", None),
-        spark.sparkContext.getCheckpointDir(),
+        _context_checkpoint_dir(spark),
     ):
         if candidate:
             return candidate.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not spark.conf.get("spark.master", "local").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir (or spark.quire.output.dir) to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="quire-")
     spark.conf.set(OUTPUT_CONF, folder)
     return folder
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Spark Connect sessions have no SparkContext; the settings above apply.
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD/DataFrame checkpoints at the shared folder if nothing else does."""
     if not spark.sparkContext.getCheckpointDir():

@@ -201,3 +201,10 @@ def test_event_volume(spark, log):
         events, deliveries = groups.get((month, kind), (0, 0))
         groups[(month, kind)] = (events + 1, deliveries + n)
     _same(plans.billing_event_volume(spark, data_dir), [(m, k, e, d) for (m, k), (e, d) in groups.items()])
+
+
+def test_subscription_reconciliation(spark, log):
+    from tests.oracle import assert_same
+
+    data_dir = log[0]
+    assert_same(plans.subscription_reconciliation(spark, data_dir), data_dir, plans.SUBSCRIPTION_RECONCILIATION_SQL)

@@ -21,6 +21,7 @@ AS_OF = dt.datetime(2024, 6, 15, tzinfo=dt.timezone.utc)
     (plans.check_rows, plans.CHECK_ROWS_SQL),
     (plans.check_unique, plans.CHECK_UNIQUE_SQL),
     (plans.check_references, plans.CHECK_REFERENCES_SQL),
+    (plans.integrity_summary, plans.INTEGRITY_SUMMARY_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
