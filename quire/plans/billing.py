@@ -136,7 +136,7 @@ WITH r AS (
          CASE WHEN s.id IS NULL THEN ['missing']
               ELSE list_filter([CASE WHEN s.customer IS DISTINCT FROM a.stripe_customer_id THEN 'customer' END,
                                 CASE WHEN s.status IS DISTINCT FROM a.subscription_status THEN 'status' END,
-                                CASE WHEN p.tier IS DISTINCT FROM a.tier THEN 'tier' END], x -> x IS NOT NULL)
+                                CASE WHEN p.tier IS DISTINCT FROM a.tier THEN 'tier' END], lambda x: x IS NOT NULL)
          END AS issues
   FROM accounts a
   LEFT JOIN subscriptions s ON s.id = a.stripe_subscription_id
