@@ -319,7 +319,11 @@ def replay_accounts(accounts: DataFrame, events: DataFrame, subscriptions: DataF
     account is returned with all its columns; updated_at is the receipt time of
     the last event that touched it.
     """
-    touched = matched_patches(accounts, events, subscriptions, prices)
+    return replay_matched(accounts, matched_patches(accounts, events, subscriptions, prices))
+
+
+def replay_matched(accounts: DataFrame, touched: DataFrame) -> DataFrame:
+    """Account state from the (account, event) patches of ``matched_patches``."""
     columns = ("stripe_customer_id",) + PATCH_COLUMNS
     writes = _last_writes(touched, "user_id", columns).withColumnRenamed("user_id", "_uid")
     return _patched(accounts.select(*ACCOUNT_COLUMNS), writes, "user_id", "_uid", columns)
@@ -353,6 +357,21 @@ def tier_changes(history: DataFrame) -> DataFrame:
             .select("user_id", "seq", "old_tier", F.col("tier").alias("new_tier")))
 
 
+def tier_changes_matched(accounts: DataFrame, touched: DataFrame) -> DataFrame:
+    """(user_id, seq, old_tier, new_tier) for tier writes that change the tier.
+
+    Only events that write the tier are scanned: the old tier is the previous
+    tier write of the account, or its stored tier.
+    """
+    writes = touched.where(F.col("w_tier").isNotNull()).select("user_id", "seq", "w_tier")
+    carried = carry_forward(writes, "user_id", "seq", ["w_tier"], suffix="_now", before=("w_tier",))
+    stored = accounts.select(F.col("user_id").alias("_uid"), F.col("tier").alias("_stored_tier"))
+    old = F.coalesce(F.col("w_tier_before")["v"], F.col("_stored_tier"))
+    return (carried.join(stored, carried["user_id"] == stored["_uid"])
+            .select("user_id", "seq", old.alias("old_tier"), F.col("w_tier")["v"].alias("new_tier"))
+            .where(~F.col("old_tier").eqNullSafe(F.col("new_tier"))))
+
+
 def quarantine_reasons(raw: DataFrame, secret: str) -> DataFrame:
     """(seq, event_id, received_at, reason) for every delivery, reason null when it is applied.
 

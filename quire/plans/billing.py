@@ -114,8 +114,9 @@ def sync_accounts_from_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(reasons.where(F.col("reason").isNotNull()), "billing_quarantine")
     events = write_table(bill.accepted_events(raw, secret), "billing_accepted_events")
     accounts = t.accounts
-    snapshot = write_table(bill.replay_accounts(accounts, events, t.subscriptions, t.prices), "accounts")
-    changes = bill.tier_changes(bill.account_history(accounts, events, t.subscriptions, t.prices))
+    touched = write_table(bill.matched_patches(accounts, events, t.subscriptions, t.prices), "billing_matched_patches")
+    snapshot = write_table(bill.replay_matched(accounts, touched), "accounts")
+    changes = bill.tier_changes_matched(accounts, touched)
     new_teams = team_ops.team_rows(team_ops.new_publisher_teams(changes, t.teams), as_of(spark))
     write_table(t.teams.unionByName(new_teams), "teams")
     return snapshot

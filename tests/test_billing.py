@@ -167,3 +167,13 @@ def test_history_matches_sequential_model(spark, data_dir):
     want = [(uid, seq, old, *[s[c] for c in cols]) for uid, seq, old, s in _history_model(accounts, raw, subs, prices)]
     got = plans.account_state_history(spark, data_dir).select("user_id", "seq", "old_tier", *cols)
     assert normalize(tuple(r) for r in got.collect()) == normalize(want)
+
+
+def test_tier_changes_agree_with_history(spark, data_dir):
+    t_events = bill.accepted_events(spark.read.parquet(f"{data_dir}/billing_events.parquet"), SECRET)
+    from quire.plans.common import Tables
+    t = Tables(spark, data_dir)
+    touched = bill.matched_patches(t.accounts, t_events, t.subscriptions, t.prices)
+    fast = bill.tier_changes_matched(t.accounts, touched)
+    slow = bill.tier_changes(bill.account_history(t.accounts, t_events, t.subscriptions, t.prices))
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
