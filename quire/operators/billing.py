@@ -372,33 +372,39 @@ def tier_changes_matched(accounts: DataFrame, touched: DataFrame) -> DataFrame:
             .where(~F.col("old_tier").eqNullSafe(F.col("new_tier"))))
 
 
-def quarantine_reasons(raw: DataFrame, secret: str) -> DataFrame:
-    """(seq, event_id, received_at, reason) for every delivery, reason null when it is applied.
+def classify_deliveries(raw: DataFrame, secret: str) -> DataFrame:
+    """Every delivery once, checked and decoded in one pass.
+
+    Columns: seq, event_id, problem (method_not_allowed, bad_signature or
+    bad_body; null when the delivery is applied) and the decoded fields.
+    """
+    outcome = wh.verify_outcome(F.col("method"), F.col("signature"), F.col("body"), F.col("received_at"), secret)
+    checked = deliveries(raw).select("seq", "event_id", "received_at", outcome.alias("outcome"),
+                                     wh.parse_body(F.col("body")).alias("_p"))
+    problem = (F.when(F.col("outcome") != "accepted", F.col("outcome"))
+               .when(~wh.body_is_event(F.col("_p")), F.lit("bad_body")))
+    return checked.select("seq", "event_id", "received_at", problem.alias("problem"),
+                          *[c for c in wh.decoded_columns(F.col("_p"))])
+
+
+def quarantine_reasons(raw: DataFrame, secret: str, classified: DataFrame | None = None) -> DataFrame:
+    """(seq, event_id, received_at, reason) for every delivery, reason null when it is applied once.
 
     Reasons, first that applies: method_not_allowed, bad_signature, bad_body
     and retry (an event already delivered at a lower seq without a reason).
     """
-    d = deliveries(raw)
-    outcome = wh.verify_outcome(F.col("method"), F.col("signature"), F.col("body"), F.col("received_at"), secret)
-    checked = d.select("seq", "event_id", "received_at", outcome.alias("outcome"),
-                       wh.body_is_event(wh.parse_body(F.col("body"))).alias("is_event"))
-    early = (F.when(F.col("outcome") != "accepted", F.col("outcome"))
-             .when(~F.col("is_event"), F.lit("bad_body")))
-    checked = checked.withColumn("early", early)
-    firsts = (checked.where(F.col("early").isNull()).groupBy("event_id").agg(F.min("seq").alias("first_seq")))
-    return (checked.join(firsts, "event_id", "left")
+    checked = classified if classified is not None else classify_deliveries(raw, secret)
+    firsts = checked.where(F.col("problem").isNull()).groupBy("event_id").agg(F.min("seq").alias("first_seq"))
+    return (checked.select("seq", "event_id", "received_at", "problem").join(firsts, "event_id", "left")
             .select("seq", "event_id", "received_at",
-                    F.coalesce(F.col("early"),
+                    F.coalesce(F.col("problem"),
                                F.when(F.col("seq") > F.col("first_seq"), F.lit("retry"))).alias("reason")))
 
 
-def accepted_events(raw: DataFrame, secret: str) -> DataFrame:
+def accepted_events(raw: DataFrame, secret: str, classified: DataFrame | None = None) -> DataFrame:
     """Decoded deliveries that pass method and signature checks (retries included)."""
-    outcome = wh.verify_outcome(F.col("method"), F.col("signature"), F.col("body"), F.col("received_at"), secret)
-    parsed = deliveries(raw).where(outcome == "accepted").select(
-        "seq", "event_id", "received_at", wh.parse_body(F.col("body")).alias("_p"))
-    return (parsed.where(wh.body_is_event(F.col("_p")))
-            .select("seq", "event_id", "received_at", *wh.decoded_columns(F.col("_p"))))
+    checked = classified if classified is not None else classify_deliveries(raw, secret)
+    return checked.where(F.col("problem").isNull()).drop("problem")
 
 
 def billing_quarantine_report(raw: DataFrame, secret: str) -> DataFrame:

@@ -97,8 +97,8 @@ def account_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_accounts_from_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole billing job over the delivery log.
 
-    1. Classify every delivery; write rejected, undecodable and retried ones
-       with their reason to a quarantine table.
+    1. Classify and decode every delivery once; write rejected and
+       undecodable ones with their reason to a quarantine table.
     2. Replay accepted, decodable deliveries in seq order onto the accounts.
     3. Write the account snapshot as a new table version (a failed write
        fails the job).
@@ -110,9 +110,10 @@ def sync_accounts_from_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     secret = signing_secret(spark)
     raw = t.billing_events
-    reasons = bill.quarantine_reasons(raw, secret)
-    write_table(reasons.where(F.col("reason").isNotNull()), "billing_quarantine")
-    events = write_table(bill.accepted_events(raw, secret), "billing_accepted_events")
+    classified = write_table(bill.classify_deliveries(raw, secret), "billing_deliveries")
+    write_table(classified.where(F.col("problem").isNotNull())
+                .select("seq", "event_id", "received_at", F.col("problem").alias("reason")), "billing_quarantine")
+    events = bill.accepted_events(raw, secret, classified)
     accounts = t.accounts
     touched = write_table(bill.matched_patches(accounts, events, t.subscriptions, t.prices), "billing_matched_patches")
     snapshot = write_table(bill.replay_matched(accounts, touched), "accounts")
