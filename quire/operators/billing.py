@@ -438,3 +438,11 @@ def subscription_reconciliation(accounts: DataFrame, subscriptions: DataFrame, p
         F.when(~F.col("_price_tier").eqNullSafe(F.col("tier")), F.lit("tier")))))
     return (joined.select("user_id", "stripe_subscription_id", issues.alias("issues"))
             .where(F.size("issues") > 0))
+
+
+def tier_transitions_by_month(changes: DataFrame, events: DataFrame) -> DataFrame:
+    """Plan movements per UTC month of receipt: (month, old_tier, new_tier, accounts, changes)."""
+    received = events.select("seq", "received_at")
+    return (changes.join(received, "seq")
+            .groupBy(F.trunc("received_at", "month").alias("month"), "old_tier", "new_tier")
+            .agg(F.count_distinct("user_id").alias("accounts"), F.count(F.lit(1)).alias("changes")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quire.functions.ranking import global_rank
 from quire.functions.tiers import EXPORT_CAPS, PAID_TIERS, cap_for, reached
 from quire.operators.entitlements import publisher_inheritors
-from quire.operators.quotas import in_month, monthly_action_counts
+from quire.operators.quotas import monthly_action_counts
 
 
 def newest_accounts(accounts: DataFrame) -> DataFrame:
@@ -141,3 +141,28 @@ def approx_manuscript_length_quantiles(builds: DataFrame, accounts: DataFrame, a
     return (with_tier.groupBy("tier").agg(F.count(F.lit(1)).alias("builds"), q.alias("q"))
             .select("tier", "builds", F.col("q")[0].cast("long").alias("p25"),
                     F.col("q")[1].cast("long").alias("p50"), F.col("q")[2].cast("long").alias("p75")))
+
+
+def dormant_paid_accounts(accounts: DataFrame, usage: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """Paid accounts with no usage in the ``days`` before ``as_of``: churn risk for plan owners.
+
+    Usage is reduced to each user's latest action before ``as_of`` (partial
+    aggregation first), then compared with the paid accounts.
+    """
+    since = as_of - dt.timedelta(days=days)
+    last = (usage.where(F.col("created_at") < F.lit(as_of))
+            .groupBy("user_id").agg(F.max("created_at").alias("last_action_at")))
+    paid = accounts.where(F.col("tier").isin(*PAID_TIERS)).select("user_id", "tier", "subscription_status")
+    return (paid.join(last, "user_id", "left")
+            .where(F.col("last_action_at").isNull() | (F.col("last_action_at") < F.lit(since)))
+            .select("user_id", "tier", "subscription_status", "last_action_at"))
+
+
+def usage_action_mix(accounts: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per UTC month, stored tier and action: distinct usage ids and their share of the tier's month."""
+    rows = (usage.where(F.col("created_at").isNotNull())
+            .select("id", "user_id", "action", F.trunc("created_at", "month").alias("month"))
+            .join(accounts.select("user_id", "tier"), "user_id", "left"))
+    counts = rows.groupBy("month", "tier", "action").agg(F.count_distinct("id").alias("actions"))
+    total = F.sum("actions").over(Window.partitionBy("month", "tier"))
+    return counts.select("month", "tier", "action", "actions", (F.col("actions") / total).alias("share"))

@@ -146,3 +146,12 @@ WITH r AS (
   WHERE a.stripe_subscription_id IS NOT NULL AND a.stripe_subscription_id <> '')
 SELECT * FROM r WHERE len(issues) > 0
 """
+
+
+def tier_transitions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrades and downgrades per month from the verified delivery log."""
+    t = Tables(spark, data_dir)
+    classified = write_table(bill.classify_deliveries(t.billing_events, signing_secret(spark)), "billing_deliveries")
+    events = bill.accepted_events(t.billing_events, signing_secret(spark), classified)
+    touched = bill.matched_patches(t.accounts, events, t.subscriptions, t.prices)
+    return bill.tier_transitions_by_month(bill.tier_changes_matched(t.accounts, touched), events)

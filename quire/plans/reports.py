@@ -176,3 +176,33 @@ SELECT t.id AS team_id, t.owner_id, o.tier AS owner_tier, CAST(COALESCE(m.seats,
        COALESCE(m.seats, 0) >= 3 AS is_full
 FROM teams t LEFT JOIN accounts o ON o.user_id = t.owner_id LEFT JOIN m ON m.team_id = t.id
 """
+
+
+def dormant_paid_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid accounts without usage in the 30 days before the reporting instant."""
+    t = Tables(spark, data_dir)
+    return rep.dormant_paid_accounts(t.accounts, t.usage_logs, as_of(spark))
+
+
+def usage_action_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly action mix per stored tier."""
+    t = Tables(spark, data_dir)
+    return rep.usage_action_mix(t.accounts, t.usage_logs)
+
+
+DORMANT_PAID_ACCOUNTS_SQL = """
+WITH last AS (SELECT user_id, MAX(created_at) AS last_action_at FROM usage_logs
+              WHERE created_at < TIMESTAMPTZ '2024-06-15 00:00:00+00' GROUP BY user_id)
+SELECT a.user_id, a.tier, a.subscription_status, l.last_action_at
+FROM accounts a LEFT JOIN last l ON l.user_id = a.user_id
+WHERE a.tier IN ('starter', 'author', 'publisher')
+  AND (l.last_action_at IS NULL OR l.last_action_at < TIMESTAMPTZ '2024-05-16 00:00:00+00')
+"""
+
+USAGE_ACTION_MIX_SQL = """
+WITH c AS (
+  SELECT CAST(date_trunc('month', u.created_at) AS DATE) AS month, a.tier, u.action, COUNT(DISTINCT u.id) AS actions
+  FROM usage_logs u LEFT JOIN accounts a ON a.user_id = u.user_id
+  WHERE u.created_at IS NOT NULL GROUP BY 1, 2, 3)
+SELECT month, tier, action, actions, actions / SUM(actions) OVER (PARTITION BY month, tier) AS share FROM c
+"""

@@ -177,3 +177,23 @@ def test_tier_changes_agree_with_history(spark, data_dir):
     fast = bill.tier_changes_matched(t.accounts, touched)
     slow = bill.tier_changes(bill.account_history(t.accounts, t_events, t.subscriptions, t.prices))
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
+
+
+def test_tier_transitions_match_sequential_model(spark, data_dir):
+    accounts = _rows(data_dir, "SELECT * FROM accounts")
+    for a in accounts:
+        for k in ("current_period_end", "updated_at", "created_at"):
+            a[k] = model._utc(a[k])
+    raw = _rows(data_dir, "SELECT * FROM billing_events")
+    subs = {r["id"]: r for r in _rows(data_dir, "SELECT * FROM subscriptions")}
+    prices = {r["price_id"]: r["tier"] for r in _rows(data_dir, "SELECT * FROM prices")}
+    received = {r["seq"]: model._utc(r["received_at"]) for r in raw}
+    groups: dict = {}
+    for uid, seq, old, state in _history_model(accounts, raw, subs, prices):
+        if old != state["tier"]:
+            month = received[seq].date().replace(day=1)
+            users, n = groups.get((month, old, state["tier"]), (set(), 0))
+            groups[(month, old, state["tier"])] = (users | {uid}, n + 1)
+    want = [(m, o, n, len(u), c) for (m, o, n), (u, c) in groups.items()]
+    got = plans.tier_transitions_by_month(spark, data_dir)
+    assert normalize(tuple(r) for r in got.collect()) == normalize(want)
