@@ -104,6 +104,18 @@ def conform(df: DataFrame, table: str, fill_nulls: tuple[str, ...] = ()) -> Data
     return df.select(*cols)
 
 
+def load_table(spark: SparkSession, path: str, table: str, fill_nulls: tuple[str, ...] = ()) -> DataFrame:
+    """Typed scan of one table version, whichever schema version wrote it.
+
+    Declared types are enforced; columns missing from the files take their
+    defaults; explicit nulls stay null except in ``fill_nulls``. Only the
+    column names stored in the files are looked at, never their types.
+    """
+    stored = set(spark.read.parquet(path).columns)
+    subset = StructType([f for f in schema_of(table).fields if f.name in stored])
+    return conform(spark.read.schema(subset).parquet(path), table, fill_nulls=fill_nulls)
+
+
 def load_accounts(spark: SparkSession, path: str) -> DataFrame:
     """Typed scan of an account snapshot, whichever schema version wrote it.
 
@@ -112,7 +124,4 @@ def load_accounts(spark: SparkSession, path: str) -> DataFrame:
     is_admin false, others null. Tier is never null in the result; other
     explicit nulls stay null. Nothing is trimmed, re-cased or validated.
     """
-    stored = set(spark.read.parquet(path).columns)
-    declared = schema_of("accounts")
-    subset = StructType([f for f in declared.fields if f.name in stored])
-    return conform(spark.read.schema(subset).parquet(path), "accounts", fill_nulls=("tier",))
+    return load_table(spark, path, "accounts", fill_nulls=("tier",))
