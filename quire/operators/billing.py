@@ -30,6 +30,9 @@ from quire.functions.joins import bounded_broadcast
 from quire.functions.scan import carry_forward, next_in_key
 from quire.sources.tables import ACCOUNT_COLUMNS
 
+#: Events that can change an account's tier, with the links that decide which accounts they reach.
+TIER_EVENTS = ("customer.created", "checkout.session.completed", "customer.subscription.updated",
+               "customer.subscription.deleted")
 #: Account columns written by billing events, besides the customer id and updated_at.
 PATCH_COLUMNS = ("tier", "stripe_subscription_id", "subscription_status", "current_period_end",
                  "first_name", "last_name", "phone")
@@ -312,21 +315,69 @@ def _align_union(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b.select(*[b[c].cast(a.schema[c].dataType).alias(c) for c in a.columns]))
 
 
+def _last_write_structs(df: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    """Per ``key``: for each column the last write as struct(s = seq, w = value), and the last event."""
+    aggs = [F.max(F.when(F.col(f"w_{c}").isNotNull(), F.struct(F.col("seq").alias("s"), F.col(f"w_{c}").alias("w"))))
+            .alias(f"l_{c}") for c in columns]
+    return df.groupBy(key).agg(*aggs, F.max(F.struct(F.col("seq").alias("s"), F.col("received_at").alias("r")))
+                               .alias("l_event"))
+
+
 def replay_accounts(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
     """Account state after applying a mixed event log in seq order.
 
     ``events`` are decoded deliveries already accepted for application. Every
     account is returned with all its columns; updated_at is the receipt time of
     the last event that touched it.
-    """
-    return replay_matched(accounts, matched_patches(accounts, events, subscriptions, prices))
-
 
-def replay_matched(accounts: DataFrame, touched: DataFrame) -> DataFrame:
-    """Account state from the (account, event) patches of ``matched_patches``."""
-    columns = ("stripe_customer_id",) + PATCH_COLUMNS
-    writes = _last_writes(touched, "user_id", columns).withColumnRenamed("user_id", "_uid")
-    return _patched(accounts.select(*ACCOUNT_COLUMNS), writes, "user_id", "_uid", columns)
+    Events matched through an account's stored customer id are reduced per
+    account. Events matched through a customer id that a link gave to an
+    e-mail are reduced per e-mail before they reach the accounts holding that
+    e-mail, so a widely shared address never multiplies events by accounts.
+    """
+    link_rows = links(events)
+    p = patches(events, subscriptions, prices)
+    per_email_links = link_rows.groupBy("email").agg(
+        F.min("seq").alias("first_link"),
+        F.max(F.struct(F.col("seq").alias("s"), F.col("customer_id").alias("c"),
+                       F.col("received_at").alias("r"))).alias("last_link"))
+    holders = accounts.select("user_id", "email", "stripe_customer_id")
+    initial = (holders.join(per_email_links.select("email", "first_link"), "email", "left")
+               .where(F.col("stripe_customer_id").isNotNull())
+               .select(F.col("user_id").alias("_i_user"), F.col("stripe_customer_id").alias("_i_customer"),
+                       F.coalesce(F.col("first_link"), F.lit(_MAX_SEQ)).alias("_i_hi")))
+    writes = ["seq", "received_at"] + [f"w_{c}" for c in PATCH_COLUMNS]
+    own = (p.join(initial, (F.col("customer") == F.col("_i_customer")) & (F.col("seq") < F.col("_i_hi")))
+           .select(F.col("_i_user").alias("user_id"), *writes))
+    email_intervals = (next_in_key(link_rows, "email", "seq", name="next_link")
+                       .where(F.col("customer_id").isNotNull())
+                       .select(F.col("email").alias("_e_email"), F.col("customer_id").alias("_e_customer"),
+                               F.col("seq").alias("_e_lo"), F.coalesce(F.col("next_link"), F.lit(_MAX_SEQ)).alias("_e_hi")))
+    shared = (p.join(email_intervals, (F.col("customer") == F.col("_e_customer"))
+                     & (F.col("seq") > F.col("_e_lo")) & (F.col("seq") < F.col("_e_hi")))
+              .select(F.col("_e_email").alias("email"), *writes))
+    by_account = _last_write_structs(own, "user_id", PATCH_COLUMNS)
+    by_email = _last_write_structs(shared, "email", PATCH_COLUMNS).select(
+        "email", *[F.col(f"l_{c}").alias(f"e_{c}") for c in PATCH_COLUMNS], F.col("l_event").alias("e_event"))
+    joined = (accounts.select(*ACCOUNT_COLUMNS)
+              .join(by_account, "user_id", "left")
+              .join(by_email, "email", "left")
+              .join(per_email_links.select("email", "last_link"), "email", "left"))
+    link_event = F.when(F.col("last_link").isNotNull(),
+                        F.struct(F.col("last_link")["s"].alias("s"), F.col("last_link")["r"].alias("r")))
+    last_event = F.greatest(F.col("l_event"), F.col("e_event"), link_event)
+    out = []
+    for c in ACCOUNT_COLUMNS:
+        if c in PATCH_COLUMNS:
+            last = F.greatest(F.col(f"l_{c}"), F.col(f"e_{c}"))
+            out.append(F.when(last.isNotNull(), last["w"]["v"]).otherwise(F.col(c)).alias(c))
+        elif c == "stripe_customer_id":
+            out.append(F.when(F.col("last_link").isNotNull(), F.col("last_link")["c"]).otherwise(F.col(c)).alias(c))
+        elif c == "updated_at":
+            out.append(F.coalesce(last_event["r"], F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out)
 
 
 def account_history(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame,

@@ -115,9 +115,9 @@ def sync_accounts_from_billing(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select("seq", "event_id", "received_at", F.col("problem").alias("reason")), "billing_quarantine")
     events = bill.accepted_events(raw, secret, classified)
     accounts = t.accounts
-    touched = write_table(bill.matched_patches(accounts, events, t.subscriptions, t.prices), "billing_matched_patches")
-    snapshot = write_table(bill.replay_matched(accounts, touched), "accounts")
-    changes = bill.tier_changes_matched(accounts, touched)
+    snapshot = write_table(bill.replay_accounts(accounts, events, t.subscriptions, t.prices), "accounts")
+    tier_events = events.where(F.col("event_type").isin(*bill.TIER_EVENTS))
+    changes = bill.tier_changes_matched(accounts, bill.matched_patches(accounts, tier_events, t.subscriptions, t.prices))
     new_teams = team_ops.team_rows(team_ops.new_publisher_teams(changes, t.teams), as_of(spark))
     write_table(t.teams.unionByName(new_teams), "teams")
     return snapshot
@@ -153,5 +153,6 @@ def tier_transitions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     classified = write_table(bill.classify_deliveries(t.billing_events, signing_secret(spark)), "billing_deliveries")
     events = bill.accepted_events(t.billing_events, signing_secret(spark), classified)
-    touched = bill.matched_patches(t.accounts, events, t.subscriptions, t.prices)
+    tier_events = events.where(F.col("event_type").isin(*bill.TIER_EVENTS))
+    touched = bill.matched_patches(t.accounts, tier_events, t.subscriptions, t.prices)
     return bill.tier_transitions_by_month(bill.tier_changes_matched(t.accounts, touched), events)
