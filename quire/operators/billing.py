@@ -80,13 +80,13 @@ def _price_tiers(prices: DataFrame) -> DataFrame:
     return bounded_broadcast(prices.select(F.col("price_id").alias("_price"), F.col("tier").alias("_price_tier")))
 
 
-def _with_subscription(events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Checkout events with their subscription snapshot row and the tier its price grants."""
+def _with_subscription(events: DataFrame, subscriptions: DataFrame, price_tiers: DataFrame) -> DataFrame:
+    """Events with their subscription snapshot row and the tier its price grants."""
     subs = subscriptions.select(F.col("id").alias("_sub_id"), F.col("price_id").alias("_sub_price"),
                                 F.col("status").alias("_sub_status"),
                                 F.timestamp_seconds("current_period_end").alias("_sub_cpe"))
     return (events.join(subs, events["subscription"] == subs["_sub_id"], "left")
-            .join(_price_tiers(prices), F.col("_sub_price") == F.col("_price"), "left"))
+            .join(price_tiers, F.col("_sub_price") == F.col("_price"), "left"))
 
 
 def price_to_tier(events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
@@ -96,13 +96,14 @@ def price_to_tier(events: DataFrame, subscriptions: DataFrame, prices: DataFrame
     price; null when the subscription is missing); a plan change takes its
     first item's price (tier 'free' when unknown).
     """
+    tiers = _price_tiers(prices)
     checkouts = _with_subscription(events.where(F.col("event_type") == "checkout.session.completed"),
-                                   subscriptions, prices)
+                                   subscriptions, tiers)
     found = wh.nonempty(F.col("subscription")) & F.col("_sub_id").isNotNull()
     c = checkouts.select("seq", "event_type", F.when(found, F.col("_sub_price")).alias("price_id"),
                          F.when(found, F.coalesce("_price_tier", F.lit("starter"))).alias("tier"))
     changes = (events.where(F.col("event_type") == "customer.subscription.updated")
-               .join(_price_tiers(prices), F.col("price_id") == F.col("_price"), "left")
+               .join(tiers, F.col("price_id") == F.col("_price"), "left")
                .select("seq", "event_type", "price_id", F.coalesce("_price_tier", F.lit("free")).alias("tier")))
     return c.unionByName(changes)
 
@@ -119,18 +120,18 @@ def patches(events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> D
     struct per account column the event writes (null when it leaves it alone).
     """
     t = F.col("event_type")
+    tiers = _price_tiers(prices)
     enriched = _with_subscription(
         events.where(t.isin("checkout.session.completed", "customer.subscription.updated",
                             "customer.subscription.deleted", "invoice.payment_failed",
                             "invoice.payment_succeeded")),
-        subscriptions, prices)
+        subscriptions, tiers)
     checkout = (t == "checkout.session.completed")
     updated = (t == "customer.subscription.updated")
     deleted = (t == "customer.subscription.deleted")
     applies = ~checkout | (wh.nonempty(F.col("customer")) & wh.nonempty(F.col("subscription"))
                            & F.col("_sub_id").isNotNull())
-    change_tiers = _price_tiers(prices).select(F.col("_price").alias("_chg_price"),
-                                               F.col("_price_tier").alias("_chg_tier"))
+    change_tiers = tiers.select(F.col("_price").alias("_chg_price"), F.col("_price_tier").alias("_chg_tier"))
     enriched = enriched.join(change_tiers, updated & (F.col("price_id") == F.col("_chg_price")), "left")
 
     def written(cases: list[tuple[Column, Column]]) -> Column:
