@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.session import new_output_path
+from quire.session import new_output_path, pin_utc
 from quire.sources.tables import read_table
 
 
 class Tables:
-    """Lazy access to the service tables of one data folder."""
+    """Lazy access to the service tables of one data folder.
+
+    Months and days in every job are UTC calendar periods, so opening the
+    tables pins the session time zone to UTC.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        pin_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
 

@@ -34,6 +34,12 @@ def build_session(master: str | None = None, app_name: str = "quire", **conf: st
     return builder.getOrCreate()
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Make calendar functions (months, days) use UTC, as every job's periods are UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def as_of(spark: SparkSession) -> _dt.datetime:
     """The reporting instant: ``spark.quire.as_of`` if set, else ``DEFAULT_AS_OF`` (UTC)."""
     text = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF

@@ -93,3 +93,15 @@ def test_load_table_defaults_absent_columns(spark):
     row = load_table(spark, path, "templates").first()
     assert (row.category, row.is_system, row.is_public, row.use_count, row.page_settings) == \
         ("custom", False, None, 0, "{}")
+
+
+def test_jobs_use_utc_months_whatever_the_session_zone(spark, sf001):
+    from quire.plans import reports
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        months = {r.month.day for r in reports.monthly_limit_hits(spark, sf001).collect()}
+        assert months == {1}
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
