@@ -324,18 +324,22 @@ def _last_write_structs(df: DataFrame, key: str, columns: tuple[str, ...]) -> Da
                                .alias("l_event"))
 
 
-def replay_accounts(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
+def replay_accounts(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame, prices: DataFrame,
+                    history: bool = False) -> DataFrame:
     """Account state after applying a mixed event log in seq order.
 
     ``events`` are decoded deliveries already accepted for application. Every
     account is returned with all its columns; updated_at is the receipt time of
-    the last event that touched it.
+    the last event that touched it. With ``history`` the state after every
+    event that touched an account is returned instead (``account_history``).
 
     Events matched through an account's stored customer id are reduced per
     account. Events matched through a customer id that a link gave to an
     e-mail are reduced per e-mail before they reach the accounts holding that
     e-mail, so a widely shared address never multiplies events by accounts.
     """
+    if history:
+        return account_history(accounts, events, subscriptions, prices)
     link_rows = links(events)
     p = patches(events, subscriptions, prices)
     per_email_links = link_rows.groupBy("email").agg(

@@ -13,9 +13,13 @@ from quire.operators.entitlements import publisher_inheritors
 from quire.operators.quotas import monthly_action_counts
 
 
-def newest_accounts(accounts: DataFrame) -> DataFrame:
-    """All accounts ranked newest first; unknown creation times rank first."""
+def newest_accounts(accounts: DataFrame, k: int | None = None) -> DataFrame:
+    """Accounts ranked newest first (unknown creation times first); the top ``k`` when given."""
     order = [F.col("created_at").desc_nulls_first(), F.col("user_id").asc_nulls_first()]
+    if k is not None:
+        top = accounts.select("user_id", "created_at").orderBy(*order).limit(k)
+        return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
+                          "user_id", "created_at")
     ranked = global_rank(accounts.select("user_id", "created_at"), order)
     return ranked.select("rank", "user_id", "created_at")
 

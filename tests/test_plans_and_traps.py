@@ -105,3 +105,23 @@ def test_jobs_use_utc_months_whatever_the_session_zone(spark, sf001):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_newest_accounts_top_k_agrees_with_full_ranking(spark, sf001):
+    from quire.operators import reports as rep
+    from quire.plans.common import Tables
+
+    accounts = Tables(spark, sf001).accounts
+    full = [tuple(r) for r in rep.newest_accounts(accounts).orderBy("rank").limit(25).collect()]
+    top = [tuple(r) for r in rep.newest_accounts(accounts, k=25).orderBy("rank").collect()]
+    assert full == top
+
+
+def test_provision_teams_appends_once(spark):
+    teams = spark.createDataFrame([("t0", "old", None, None)],
+                                  "id string, owner_id string, created_at timestamp, updated_at timestamp")
+    changes = spark.createDataFrame([("new", 4, "author", "publisher")],
+                                    "user_id string, seq long, old_tier string, new_tier string")
+    once = team_ops.provision_teams(teams, changes, AS_OF)
+    twice = team_ops.provision_teams(once, changes, AS_OF)
+    assert sorted(r.owner_id for r in twice.collect()) == ["new", "old"]
