@@ -10,11 +10,11 @@ patches into account state:
 * ``replay_accounts`` applies a whole mixed log in ``seq`` order. A
   ``customer.created`` event links a customer id to every account with its
   e-mail, which changes what later events match; the replay therefore turns
-  links into per-account validity intervals of the customer id and joins the
-  other events on (customer id, seq inside the interval). No patch reads
-  earlier state, so each column's final value is the one written by the last
-  event that writes it: ``max_by(struct(value), seq)`` per account, where the
-  struct tells "set to null" apart from "leave alone".
+  links into validity intervals of a customer id per e-mail (an account keeps
+  its stored id until its e-mail's first link) and joins the other events on
+  (customer id, seq inside the interval). No patch reads earlier state, so
+  each column's final value is the one written by the last event that writes
+  it; a struct around the value tells "set to null" apart from "leave alone".
 
 Everything is aggregated per key before joining back to the accounts, so a
 customer or account with a huge share of events costs one row per task.
