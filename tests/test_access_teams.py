@@ -99,3 +99,19 @@ def test_free_only_account_inserts(spark):
         "seq bigint, uid string, role string, table_name string, op string, old_row string, new_row string")
     assert acc.authorize_writes(req, accounts, teams).first().allowed is True
     assert acc.authorize_writes(req, accounts, teams, free_only=True).first().allowed is False
+
+
+def test_return_urls_keep_their_query(spark):
+    from quire.operators import checkout as co
+
+    # URLs are made up for the test.
+    requests = spark.createDataFrame(
+        [(1, "u", "price_a", "https://shop.example/done?a=1", None), (2, None, "price_a", "x", "y"),
+         (3, "u", "", "x", "y")],
+        "seq long, user_id string, price_id string, success_url string, cancel_url string")
+    prices = spark.createDataFrame([("price_a", "author", "month", 7)],
+                                   "price_id string, tier string, billing_period string, trial_days int")
+    out = {r.seq: r for r in co.plan_checkouts(requests, prices).collect()}
+    assert out[1].success_url == "https://shop.example/done?a=1?checkout=success"
+    assert out[1].cancel_url is None and out[1].trial_days == 7 and out[1].quantity == 1
+    assert (out[2].status, out[3].status) == (401, 400) and out[2].success_url is None
