@@ -89,23 +89,45 @@ def visible_teams(teams: DataFrame, principals: DataFrame) -> DataFrame:
     return _per_principal(principals, own, everything, False, None)
 
 
-def member_visibility_pairs(members: DataFrame, teams: DataFrame, principals: DataFrame) -> DataFrame:
-    """Distinct (uid, member row id) pairs visible through team ownership, user id or e-mail."""
-    signed_in = principals.where(F.col("role") == "authenticated").select("uid", "email")
-    owned = (members.select("id", "team_id")
-             .join(teams.select(F.col("id").alias("team_id"), F.col("owner_id").alias("uid")), "team_id")
-             .join(signed_in.select("uid").distinct(), "uid").select("uid", "id"))
-    by_id = (members.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("uid"), "id")
-             .join(signed_in.select("uid").distinct(), "uid"))
-    by_email = (members.where(F.col("email").isNotNull()).select("email", "id")
-                .join(signed_in.where(F.col("email").isNotNull()).distinct(), "email").select("uid", "id"))
-    return owned.unionByName(by_id).unionByName(by_email).distinct()
+def _member_counts(principals: DataFrame, members: DataFrame, teams: DataFrame) -> DataFrame:
+    """(uid, n): member rows visible to each signed-in principal, without pairing rows with principals.
+
+    A row is visible through its team's owner (A), its user id (B) or its
+    e-mail (C). By inclusion-exclusion, |A u B u C| = |A| + |B| + |C| - |AB|
+    - |AC| - |BC| + |ABC|, and every term is a count of member rows grouped by
+    the keys it matches on, joined to the principals one row per key.
+    """
+    rows = members.join(teams.select(F.col("id").alias("team_id"), "owner_id"), "team_id", "left").select(
+        "owner_id", "user_id", "email")
+    same = F.col("owner_id") == F.col("user_id")
+
+    def term(name: str, keys: dict[str, str], where: Column | None = None) -> DataFrame:
+        df = rows.where(where) if where is not None else rows
+        for column in keys:
+            df = df.where(F.col(column).isNotNull())
+        return df.groupBy(*[F.col(c).alias(k) for c, k in keys.items()]).agg(F.count(F.lit(1)).alias(name))
+
+    p = principals.where(F.col("role") == "authenticated").select("uid", "email").where(F.col("uid").isNotNull())
+    terms = [
+        (term("a", {"owner_id": "uid"}), ["uid"], 1),
+        (term("b", {"user_id": "uid"}), ["uid"], 1),
+        (term("c", {"email": "email"}), ["email"], 1),
+        (term("ab", {"owner_id": "uid"}, same), ["uid"], -1),
+        (term("ac", {"owner_id": "uid", "email": "email"}), ["uid", "email"], -1),
+        (term("bc", {"user_id": "uid", "email": "email"}), ["uid", "email"], -1),
+        (term("abc", {"owner_id": "uid", "email": "email"}, same), ["uid", "email"], 1),
+    ]
+    total = F.lit(0)
+    for df, keys, sign in terms:
+        p = p.join(df, keys, "left")
+        name = df.columns[-1]
+        total = total + F.lit(sign) * F.coalesce(F.col(name), F.lit(0))
+    return p.select("uid", total.alias("n"))
 
 
 def visible_members(members: DataFrame, teams: DataFrame, principals: DataFrame) -> DataFrame:
     """Member rows each principal may read: rows of teams it owns, or naming its id or e-mail."""
-    pairs = member_visibility_pairs(members, teams, principals)
-    own = pairs.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+    own = _member_counts(principals, members, teams).groupBy("uid").agg(F.max("n").alias("n"))
     return _per_principal(principals, own, _total(members), False, None)
 
 
