@@ -34,9 +34,16 @@ def build_session(master: str | None = None, app_name: str = "quire", **conf: st
     return builder.getOrCreate()
 
 
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00")
+
+
 def pin_utc(spark: SparkSession) -> None:
-    """Make calendar functions (months, days) use UTC, as every job's periods are UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+    """Make calendar functions (months, days) use UTC, as every job's periods are UTC.
+
+    The effective zone is read without a default, so a session that inherits
+    a non-UTC zone from the JVM is pinned too.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") not in _UTC_NAMES:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
