@@ -18,9 +18,10 @@ from quire.functions.tiers import EXPORT_CAPS, cap_for, reached
 from quire.streaming.store import read_batches, write_batch
 
 
-def _run(counts: DataFrame, store: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(counts: DataFrame, store: str, checkpoint: str, available_now: bool,
+         shape=None) -> StreamingQuery:
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id)
+        write_batch(shape(batch) if shape is not None else batch, store, batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(save)
               .option("checkpointLocation", checkpoint))
@@ -36,20 +37,11 @@ def _newest(spark: SparkSession, store: str, schema: str, keys: list[str]) -> Da
     return updates.withColumn("_k", newest).where(F.col("_k") == 1).drop("_k", "batch_id")
 
 
-def monthly_exports_stream(usage: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stream counting distinct usage ids per (user, UTC month)."""
-    counts = (usage.where(F.col("created_at").isNotNull())
-              .dropDuplicates(["id"])
-              .groupBy("user_id", F.trunc("created_at", "month").alias("month"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    return _run(counts, store, checkpoint, available_now)
+_QUOTA = "user_id string, month date, tier string, build_count int, max_builds int, at_limit boolean"
 
 
-def monthly_exports(spark: SparkSession, store: str, accounts: DataFrame) -> DataFrame:
-    """Per account and month with usage: actions counted so far against the export cap."""
-    counts = _newest(spark, store, "user_id string, month date, n bigint", ["user_id", "month"])
-    if counts is None:
-        counts = spark.createDataFrame([], "user_id string, month date, n bigint")
+def quota_rows(counts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly quota rows for (user_id, month, n) counts of users that have an account."""
     n = F.col("n").cast("int")
     return (counts.join(accounts.select("user_id", "tier"), "user_id")
             .select("user_id", "month", "tier", n.alias("build_count"),
@@ -57,6 +49,26 @@ def monthly_exports(spark: SparkSession, store: str, accounts: DataFrame) -> Dat
                     reached(F.col("tier"), n, EXPORT_CAPS).alias("at_limit")))
 
 
+def monthly_exports_stream(usage: DataFrame, accounts: DataFrame, store: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Start the stream keeping the per-month export quota table in ``store``.
+
+    Each batch writes the quota rows of the (user, month) keys whose counts it
+    changed; ``accounts`` is the static account snapshot giving the tier.
+    """
+    counts = (usage.where(F.col("created_at").isNotNull())
+              .dropDuplicates(["id"])
+              .groupBy("user_id", F.trunc("created_at", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    return _run(counts, store, checkpoint, available_now, shape=lambda batch: quota_rows(batch, accounts))
+
+
+def monthly_exports(spark: SparkSession, store: str) -> DataFrame:
+    """The per-month export quota table: each (account, month)'s newest row."""
+    rows = _newest(spark, store, _QUOTA, ["user_id", "month"])
+    return rows if rows is not None else spark.createDataFrame([], _QUOTA)
+
+
 def daily_usage_stream(usage: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream counting distinct usage ids per (UTC day, action, user)."""
     counts = (usage.where(F.col("created_at").isNotNull())
