@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.joins import bounded_broadcast
 from quire.sources.tables import ACCOUNT_COLUMNS, conform
 
 
@@ -89,8 +90,9 @@ def override_tiers(accounts: DataFrame, overrides: DataFrame, as_of: dt.datetime
     not given and leaves the account's value alone. E-mails match exactly;
     matched accounts get ``updated_at = as_of``.
     """
-    given = (overrides.where(F.col("email").isNotNull()).groupBy("email")
-             .agg(*[F.max(F.col(c)).alias(f"_o_{c}") for c in OVERRIDE_FIELDS], F.lit(True).alias("_hit")))
+    given = bounded_broadcast(
+        overrides.where(F.col("email").isNotNull()).groupBy("email")
+        .agg(*[F.max(F.col(c)).alias(f"_o_{c}") for c in OVERRIDE_FIELDS], F.lit(True).alias("_hit")))
     joined = accounts.join(given, "email", "left")
     out = []
     for c in accounts.columns:
@@ -112,9 +114,10 @@ def cascade_delete(tables: Mapping[str, DataFrame], user_ids: DataFrame) -> dict
     """Tables without the rows of deleted users, and without members of teams they owned.
 
     ``user_ids(id)`` lists deleted users. Null owners (system presets) and
-    null member user ids never match.
+    null member user ids never match. A deletion list of checked, bounded size
+    is broadcast, so the large tables are filtered in place without a shuffle.
     """
-    gone = user_ids.select(F.col("id").alias("_gone")).distinct()
+    gone = bounded_broadcast(user_ids.select(F.col("id").alias("_gone")).distinct())
     out: dict[str, DataFrame] = {}
     for name, column in USER_KEYS.items():
         out[name] = tables[name].join(gone, F.col(column) == F.col("_gone"), "left_anti")
