@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.joins import bounded_broadcast
 from quire.functions.webhooks import nonempty
 
 TABLES = ("accounts", "builds", "templates", "teams", "team_members", "usage_logs")
@@ -30,7 +31,9 @@ def principal_name(uid: Column, role: Column) -> Column:
 
 
 def admin_ids(accounts: DataFrame) -> DataFrame:
-    return accounts.where(F.col("is_admin") == F.lit(True)).select(F.col("user_id").alias("uid")).distinct()
+    """User ids of admins; broadcast when their number is checked to be small."""
+    return bounded_broadcast(
+        accounts.where(F.col("is_admin") == F.lit(True)).select(F.col("user_id").alias("uid")).distinct())
 
 
 def _total(df: DataFrame) -> Column:
