@@ -17,6 +17,7 @@ from quire.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m quire", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function> in quire.plans, e.g. quotas.quota_monthly_exports")
     parser.add_argument("data_dir", help="folder holding the <table>.parquet tables")

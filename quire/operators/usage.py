@@ -28,6 +28,7 @@ def clean_usage(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def read_stored_usage(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored month-partitioned usage table at ``path``, or None if none exists yet."""
     try:
         return spark.read.schema(STORED_USAGE_DDL).parquet(path)
     except AnalysisException:

@@ -20,69 +20,84 @@ PLACEHOLDER_SECRET = "whsec_dummy_signing_key_0000"
 
 
 def signing_secret(spark: SparkSession) -> str:
+    """The webhook signing key: ``spark.quire.webhook.secret`` or the placeholder."""
     return spark.conf.get(SECRET_CONF, None) or PLACEHOLDER_SECRET
 
 
 def verify_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(seq, event_id, outcome): accepted, method_not_allowed or bad_signature."""
     return bill.verify_deliveries(Tables(spark, data_dir).billing_events, signing_secret(spark))
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per delivery whose body is a JSON object with a string type."""
     return bill.decode_events(Tables(spark, data_dir).billing_events)
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(seq, event_type, route) for decoded events."""
     return bill.route_events(bill.decode_events(Tables(spark, data_dir).billing_events))
 
 
 def price_to_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price and tier granted by each checkout and plan-change event."""
     t = Tables(spark, data_dir)
     return bill.price_to_tier(bill.decode_events(t.billing_events), t.subscriptions, t.prices)
 
 
 def link_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the customer id of the latest customer.created event on accounts with its e-mail."""
     t = Tables(spark, data_dir)
     return bill.link_customers(t.accounts, bill.decode_events(t.billing_events))
 
 
 def apply_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed checkouts: tier, subscription, status, period end and non-empty profile fields."""
     t = Tables(spark, data_dir)
     return bill.apply_checkouts(t.accounts, bill.decode_events(t.billing_events), t.subscriptions, t.prices)
 
 
 def apply_plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription updates: tier of the first item's price (else free), subscription, status, period end."""
     t = Tables(spark, data_dir)
     return bill.apply_plan_changes(t.accounts, bill.decode_events(t.billing_events), t.prices)
 
 
 def trial_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose trial is about to end; one row per delivery, no state change."""
     return bill.trial_notices(bill.decode_events(Tables(spark, data_dir).billing_events))
 
 
 def apply_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deleted subscriptions: free, canceled, no subscription or period end; customer id kept."""
     t = Tables(spark, data_dir)
     return bill.apply_cancellations(t.accounts, bill.decode_events(t.billing_events))
 
 
 def apply_payment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed payments: past_due; the tier stays."""
     t = Tables(spark, data_dir)
     return bill.apply_payment_failures(t.accounts, bill.decode_events(t.billing_events))
 
 
 def apply_payment_successes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful payments: active whatever the previous status; the tier stays."""
     t = Tables(spark, data_dir)
     return bill.apply_payment_successes(t.accounts, bill.decode_events(t.billing_events))
 
 
 def billing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected, undecodable and retried deliveries per UTC day and reason."""
     return bill.billing_quarantine_report(Tables(spark, data_dir).billing_events, signing_secret(spark))
 
 
 def billing_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verified events per month and type, each event once, with its accepted deliveries."""
     return bill.billing_event_volume(Tables(spark, data_dir).billing_events, signing_secret(spark))
 
 
 def subscription_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose stored subscription disagrees with the provider snapshot."""
     t = Tables(spark, data_dir)
     return bill.subscription_reconciliation(t.accounts, t.subscriptions, t.prices)
 
@@ -117,7 +132,8 @@ def sync_accounts_from_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = t.accounts
     snapshot = write_table(bill.replay_accounts(accounts, events, t.subscriptions, t.prices), "accounts")
     tier_events = events.where(F.col("event_type").isin(*bill.TIER_EVENTS))
-    changes = bill.tier_changes_matched(accounts, bill.matched_patches(accounts, tier_events, t.subscriptions, t.prices))
+    touched = bill.matched_patches(accounts, tier_events, t.subscriptions, t.prices)
+    changes = bill.tier_changes_matched(accounts, touched)
     new_teams = team_ops.team_rows(team_ops.new_publisher_teams(changes, t.teams), as_of(spark))
     write_table(t.teams.unionByName(new_teams), "teams")
     return snapshot

@@ -15,15 +15,18 @@ SERVICE_TABLES = ("auth_users", "accounts", "builds", "templates", "teams", "tea
 
 
 def service_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The seven service tables of ``data_dir`` by name."""
     t = Tables(spark, data_dir)
     return {name: getattr(t, name) for name in SERVICE_TABLES}
 
 
 def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed scan of the account table with defaults for absent columns."""
     return scan_accounts(spark, table_path(data_dir, "accounts"))
 
 
 def seed_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make each system preset exist exactly once, by name; other templates pass through."""
     return mt.seed_templates(Tables(spark, data_dir).templates).select("id", "user_id", "name", "is_system")
 
 
@@ -35,14 +38,17 @@ def provision_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (table, row, column, rule) violation: 'not_null' or 'tier_domain'."""
     return integ.check_rows(service_tables(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by more than one row, with the number of rows holding them."""
     return integ.check_unique(service_tables(spark, data_dir))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null foreign key values without a parent row, with the number of child rows."""
     return integ.check_references(service_tables(spark, data_dir))
 
 

@@ -17,42 +17,52 @@ DIVIDER_REPLACEMENT = "* * *\n\n"
 
 
 def split_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered typed blocks of every manuscript."""
     return ms.split_blocks(Tables(spark, data_dir).builds)
 
 
 def build_toc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contents entries: level, title, parent entry (nearest earlier smaller level) and anchor."""
     return ms.build_toc(Tables(spark, data_dir).builds)
 
 
 def split_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per chapter: title and body (edge blank lines dropped, LF-joined) and its word count."""
     return ms.split_chapters(Tables(spark, data_dir).builds)
 
 
 def extract_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bold, italic and underline spans of every line, numbered by opening position."""
     return ms.extract_spans(Tables(spark, data_dir).builds)
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and target of every inline link outside backtick code."""
     return ms.extract_links(Tables(spark, data_dir).builds)
 
 
 def extract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every pipe table with their column headers."""
     return ms.extract_tables(Tables(spark, data_dir).builds)
 
 
 def extract_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bullet lists (maximal runs of '- ' lines) as numbered items."""
     return ms.extract_lists(Tables(spark, data_dir).builds)
 
 
 def count_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-count statistic of each build (null content gives null)."""
     return ms.count_words(Tables(spark, data_dir).builds)
 
 
 def lint_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Structural issues: skipped_level, deep_heading, section_count, run_on_paragraph."""
     return ms.lint_structure(Tables(spark, data_dir).builds)
 
 
 def lint_emphasis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words, emphasised words, and whether more than one word in ten is emphasised."""
     return ms.lint_emphasis(Tables(spark, data_dir).builds)
 
 
@@ -77,19 +87,23 @@ def refresh_build_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalise the first '***' divider and blank line of every manuscript to '* * *'."""
     builds = Tables(spark, data_dir).builds.select(F.col("id").alias("build_id"), "content")
     return ms.replace_first(builds, "content", DIVIDER_PATTERN, DIVIDER_REPLACEMENT)
 
 
 def flatten_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed page, typography and layout columns with the documented defaults."""
     return st.flatten_settings(Tables(spark, data_dir).builds)
 
 
 def lint_typography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(build_id, issue): body_size, line_height, margins, indent_and_spacing."""
     return st.lint_typography(Tables(spark, data_dir).builds)
 
 
 def settings_usage_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds and distinct owners per (owner tier, page size, body font)."""
     t = Tables(spark, data_dir)
     return st.settings_usage_by_tier(t.builds, t.accounts)
 

@@ -11,64 +11,78 @@ from quire.session import as_of
 
 
 def effective_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per identity: direct tier (null without account) and effective tier."""
     t = Tables(spark, data_dir)
     return ent.effective_tier(t.auth_users, t.accounts, t.teams, t.team_members)
 
 
 def tier_capabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account with the nine plan features of its tier (nulls for unknown tiers)."""
     return ent.tier_capabilities(Tables(spark, data_dir).accounts)
 
 
 def gate_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags for builds that use more than their owner's plan allows."""
     t = Tables(spark, data_dir)
     return ent.gate_builds(t.builds, t.accounts)
 
 
 def newest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked newest first (unknown creation times first); the top ``k`` when given."""
     return rep.newest_accounts(Tables(spark, data_dir).accounts)
 
 
 def recent_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ``k`` most recently updated builds (ties by build id)."""
     return rep.recent_builds(Tables(spark, data_dir).builds)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled counts of builds, templates and system templates."""
     t = Tables(spark, data_dir)
     return rep.table_counts(t.builds, t.templates)
 
 
 def top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` users with the most distinct usage ids in the month (ties by user id)."""
     return rep.top_exporters(Tables(spark, data_dir).usage_logs, as_of(spark))
 
 
 def monthly_limit_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and stored tier: active accounts, accounts at their cap, and actions."""
     t = Tables(spark, data_dir)
     return rep.monthly_limit_hits(t.accounts, t.usage_logs)
 
 
 def approx_monthly_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per month and action (HyperLogLog++ sketches)."""
     return rep.approx_monthly_exporters(Tables(spark, data_dir).usage_logs)
 
 
 def expired_paid_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid accounts still active or trialing after their billing period ended."""
     return rep.expired_paid_accounts(Tables(spark, data_dir).accounts, as_of(spark))
 
 
 def shared_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail addresses held by several accounts, with the case/space-folded count."""
     return rep.shared_email_accounts(Tables(spark, data_dir).accounts)
 
 
 def entitlement_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: direct and effective tier, this month's exports and the export quota."""
     t = Tables(spark, data_dir)
     return rep.entitlement_overview(t.accounts, t.teams, t.team_members, t.usage_logs, as_of(spark))
 
 
 def team_inheritance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: owner tier, seats used, linked members and members inheriting publisher."""
     t = Tables(spark, data_dir)
     return rep.team_inheritance_report(t.teams, t.team_members, t.accounts)
 
 
 def approx_manuscript_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner tier: build count and approximate quartiles of manuscript length."""
     t = Tables(spark, data_dir)
     return rep.approx_manuscript_length_quantiles(t.builds, t.accounts)
 

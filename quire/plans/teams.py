@@ -11,6 +11,7 @@ from quire.session import as_of
 
 
 def team_of_caller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invite request: the caller's team when exactly one team has that owner."""
     t = Tables(spark, data_dir)
     return ops.team_of_caller(t.invite_requests, t.teams)
 
@@ -25,11 +26,13 @@ def admit_invites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invite_outcomes_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and outcome: number of requests that reached a team."""
     t = Tables(spark, data_dir)
     return ops.invite_outcomes_by_team(ops.admit_invites(t.invite_requests, t.teams, t.team_members))
 
 
 def plan_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkout session each request would open, or its rejection code."""
     t = Tables(spark, data_dir)
     return co.plan_checkouts(t.checkout_requests, t.prices)
 
