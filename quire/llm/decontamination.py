@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
@@ -201,15 +201,17 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, min_overlap: float
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Rows of ``docs`` whose text holds no benchmark item, all columns as they were."""
     bounded_batches(docs.sparkSession)
-    for index in benchmark_blocks(benchmark):
+
+    def free_of(index: BenchmarkIndex) -> Column:
         @arrow_udf("boolean")
-        def clean(texts: pa.Array, index: BenchmarkIndex = index) -> pa.Array:
-            free = np.ones(len(texts), bool)
-            free[[t for t, *_ in find_items([t or "" for t in texts.to_pylist()], index, min_overlap)]] = False
-            return pa.array(free)
+        def free(texts: pa.Array) -> pa.Array:
+            clean = np.ones(len(texts), bool)
+            clean[[t for t, *_ in find_items([t or "" for t in texts.to_pylist()], index, min_overlap)]] = False
+            return pa.array(clean)
+
+        return free(docs["text"])
 
-        docs = docs.where(clean(docs["text"]))
-    return docs
+    return reduce(lambda rest, index: rest.where(free_of(index)), benchmark_blocks(benchmark), docs)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
