@@ -240,9 +240,10 @@ def _symbol_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[list[np.ndarr
 def train_model(encoded: DataFrame, symbols: int, states: int = STATES, passes: int = PASSES) -> MarkovModel:
     """Baum-Welch over the column ``symbols`` of all rows.
 
-    Starts from a model of ``TRIAL_DOCUMENTS`` texts at most, those whose row numbers hash lowest.
+    Starts from a model of about ``TRIAL_DOCUMENTS`` texts at most, chosen by a hash of their row numbers.
     """
-    few = list(_symbol_blocks(encoded.orderBy(F.xxhash64("row")).limit(TRIAL_DOCUMENTS).select("symbols").toArrow()["symbols"]))
+    one_in = encoded.count() // TRIAL_DOCUMENTS + 1
+    few = list(_symbol_blocks(encoded.where(F.pmod(F.xxhash64("row"), F.lit(one_in)) == 0).select("symbols").toArrow()["symbols"]))
     rng = np.random.default_rng(5)
     model = normalised(np.ones(states), np.ones((states, states)) + 40 * np.eye(states), rng.gamma(1.0, size=(symbols, states)))
     for _ in range(TRIAL_PASSES if few else 0):

@@ -20,7 +20,7 @@ from pyspark.sql.functions import arrow_udf
 
 from quire.llm.common import bounded_batches, in_fold, read_table, stored
 
-#: Labelled documents used for training, at most so many of each class. All others are only scored.
+#: Labelled documents used for training, about so many of each class at most. All others are only scored.
 TRAIN_ROWS = 6000
 #: Features found in fewer training documents get no weight.
 MIN_DOCUMENTS = 4
@@ -91,16 +91,16 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, prior: float) -> ToxicityMode
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Model learned from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, joined on ``doc_id``.
 
-    Up to ``TRAIN_ROWS`` documents of each class are used, those whose ids hash
-    lowest. Null labels are ignored; with contradicting labels a document counts as
+    About ``TRAIN_ROWS`` documents of each class are used at most, chosen by a hash of
+    their ids. Null labels are ignored; with contradicting labels a document counts as
     toxic. Returns None if no labelled document is left.
     """
     bounded_batches(docs.sparkSession)
     own = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     own = stored(own, "toxicity-labels")
     counts = dict(own.groupBy("toxic").count().collect())
-    rank = F.expr("row_number() OVER (PARTITION BY toxic ORDER BY xxhash64(doc_id), doc_id)")
-    chosen = own.withColumn("rank", rank).where(F.col("rank") <= TRAIN_ROWS).select("doc_id", "toxic")
+    share = F.when(F.col("toxic") == 1, TRAIN_ROWS / max(counts.get(1, 0), 1)).otherwise(TRAIN_ROWS / max(counts.get(0, 0), 1))
+    chosen = own.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
             .mapInArrow(_featurise, "toxic int, features binary"))
     rows = stored(rows, "toxicity-features")
