@@ -33,9 +33,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     events with the same ``seq`` follow in order of their text.
     """
     own = "PARTITION BY conv_id, message"
-    current = events.withColumn("reset", F.expr(f"max(CASE WHEN kind IN {RESETS} THEN seq END) OVER ({own})"))
+    current = events.select(
+        "*", F.expr(f"max(CASE WHEN kind IN {RESETS} THEN seq END) OVER ({own})").alias("reset"),
+        F.expr(f"max(CASE WHEN role IS NOT NULL THEN struct(seq, role) END) OVER ({own})").alias("named"))
     return (current.where("reset IS NULL OR seq >= reset").groupBy("conv_id", "message")
-            .agg(F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"].alias("role"),
+            .agg(F.max("named")["role"].alias("role"),
                  F.array_sort(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text")))).alias("parts"))
             .select("conv_id", "message", "role", F.array_join("parts.text", "").alias("text")))
 

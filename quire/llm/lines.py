@@ -33,6 +33,8 @@ _ENDS = re.compile(rb"\n|[.!?]+[ \t]+")
 
 def line_chunks(text: bytes) -> list[tuple[int, int]]:
     """Start and end byte of each chunk of at least two lines, or of one long line; together with the gaps they cover the text."""
+    if not text:
+        return []
     out: list[tuple[int, int]] = []
     ends = [m.end() for m in _ENDS.finditer(text)]
     if not ends or ends[-1] < len(text):
