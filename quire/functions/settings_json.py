@@ -31,8 +31,10 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse(doc: Column) -> Column:
-    """A settings document as a variant; null when null or unparsable."""
-    return F.try_parse_json(doc)
+    """A settings document as a variant; null when null, unparsable or followed by other text."""
+    listed = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def typed(doc: Column, path: str, default: object) -> Column:

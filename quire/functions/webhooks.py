@@ -87,8 +87,13 @@ def verify_outcome(method: Column, signature: Column, body: Column, received_at:
 
 
 def parse_body(body: Column) -> Column:
-    """The body parsed into ``EVENT_BODY_DDL`` (partial results on bad fields)."""
-    return F.from_json(body, EVENT_BODY_DDL)
+    """The body parsed into ``EVENT_BODY_DDL`` (partial results on bad fields).
+
+    Null if anything but white space follows the JSON object: as the only element
+    of an array, the body must be read to its end.
+    """
+    only = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{EVENT_BODY_DDL}>>")
+    return F.when(F.size(only) == 1, F.get(only, F.lit(0)))
 
 
 def body_is_event(parsed: Column) -> Column:

@@ -196,7 +196,7 @@ def authorize_writes(requests: DataFrame, accounts: DataFrame, teams: DataFrame,
         doc = F.col(f"{side}_row")
         owner = _field(doc, "user_id") == uid
         table = F.col("table_name")
-        not_system = F.coalesce(_field(doc, "is_system") != F.lit("true"), F.lit(True))
+        not_system = F.coalesce(_field(doc, "is_system") == F.lit("false"), F.lit(False))
         account_insert = owner & (F.coalesce(_field(doc, "tier") == F.lit("free"), F.lit(False))
                                   if free_only else F.lit(True))
         return F.coalesce(

@@ -39,25 +39,24 @@ PATCH_COLUMNS = ("tier", "stripe_subscription_id", "subscription_status", "curre
 
 
 def deliveries(raw: DataFrame) -> DataFrame:
-    """One row per delivery: rows logged twice share a seq and are copies."""
+    """One row per delivery: rows logged twice share a seq and are copies.
+
+    Check and decode first, so that bodies stay out of the exchange.
+    """
     return raw.dropDuplicates(["seq"])
 
 
 def verify_deliveries(raw: DataFrame, secret: str) -> DataFrame:
     """(seq, event_id, outcome): accepted, method_not_allowed or bad_signature."""
     outcome = wh.verify_outcome(F.col("method"), F.col("signature"), F.col("body"), F.col("received_at"), secret)
-    return deliveries(raw).select("seq", "event_id", outcome.alias("outcome"))
-
-
-def _parsed(raw: DataFrame, *keep: str) -> DataFrame:
-    return deliveries(raw).select(*keep, wh.parse_body(F.col("body")).alias("_p"))
+    return deliveries(raw.select("seq", "event_id", outcome.alias("outcome")))
 
 
 def decode_events(raw: DataFrame) -> DataFrame:
     """One typed row per delivery whose body is a JSON object with a string type."""
-    parsed = _parsed(raw, "seq", "received_at")
-    return (parsed.where(wh.body_is_event(F.col("_p")))
-            .select("seq", "received_at", *wh.decoded_columns(F.col("_p"))))
+    parsed = raw.select("seq", "received_at", wh.parse_body(F.col("body")).alias("_p"))
+    return deliveries(parsed.where(wh.body_is_event(F.col("_p")))
+                      .select("seq", "received_at", *wh.decoded_columns(F.col("_p"))))
 
 
 def route_of(event_type: Column, email: Column, customer: Column, subscription: Column) -> Column:
@@ -435,12 +434,10 @@ def classify_deliveries(raw: DataFrame, secret: str) -> DataFrame:
     bad_body; null when the delivery is applied) and the decoded fields.
     """
     outcome = wh.verify_outcome(F.col("method"), F.col("signature"), F.col("body"), F.col("received_at"), secret)
-    checked = deliveries(raw).select("seq", "event_id", "received_at", outcome.alias("outcome"),
-                                     wh.parse_body(F.col("body")).alias("_p"))
+    checked = raw.select("seq", "event_id", "received_at", outcome.alias("outcome"), wh.parse_body(F.col("body")).alias("_p"))
     problem = (F.when(F.col("outcome") != "accepted", F.col("outcome"))
                .when(~wh.body_is_event(F.col("_p")), F.lit("bad_body")))
-    return checked.select("seq", "event_id", "received_at", problem.alias("problem"),
-                          *[c for c in wh.decoded_columns(F.col("_p"))])
+    return deliveries(checked.select("seq", "event_id", "received_at", problem.alias("problem"), *wh.decoded_columns(F.col("_p"))))
 
 
 def quarantine_reasons(raw: DataFrame, secret: str, classified: DataFrame | None = None) -> DataFrame:

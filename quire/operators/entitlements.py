@@ -70,13 +70,15 @@ def gate_builds(builds: DataFrame, accounts: DataFrame) -> DataFrame:
         colour_out = colour_out | (colour != DEFAULT_COLOUR)
     page_cap = F.when(free, 20).when(tier == "starter", 100)
     owners = accounts.where(F.col("tier").isin(*KNOWN_TIERS)).select("user_id", "tier")
-    return (builds.select(F.col("id").alias("build_id"), "user_id", "page_count", "cover_front", "cover_back",
-                          "typography", "layout")
-            .join(owners, "user_id")
+    # Flags are taken before the join, so covers and settings stay out of its exchange.
+    flags = builds.select(F.col("id").alias("build_id"), "user_id", "page_count", font_out.alias("font_out"),
+                          colour_out.alias("colour_out"), show_toc.alias("show_toc"),
+                          (F.col("cover_front").isNotNull() | F.col("cover_back").isNotNull()).alias("has_cover"))
+    return (flags.join(owners, "user_id")
             .select("build_id", "tier",
                     F.coalesce(F.col("page_count") > page_cap, F.lit(False)).alias("over_pages"),
                     free.alias("watermark"),
-                    (free & font_out).alias("font_blocked"),
-                    (free & (F.col("cover_front").isNotNull() | F.col("cover_back").isNotNull())).alias("cover_blocked"),
-                    (low & show_toc).alias("toc_blocked"),
-                    (low & colour_out).alias("colour_blocked")))
+                    (free & F.col("font_out")).alias("font_blocked"),
+                    (free & F.col("has_cover")).alias("cover_blocked"),
+                    (low & F.col("show_toc")).alias("toc_blocked"),
+                    (low & F.col("colour_out")).alias("colour_blocked")))

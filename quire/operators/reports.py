@@ -140,8 +140,9 @@ def approx_manuscript_length_quantiles(builds: DataFrame, accounts: DataFrame, a
     ``percentile_approx`` keeps a bounded sketch per group, with rank error
     about 1/``accuracy`` of the group size.
     """
-    with_tier = owner_tiers(builds.where(F.col("content").isNotNull()).select("user_id", "content"), accounts)
-    q = F.percentile_approx(F.length("content"), [0.25, 0.5, 0.75], accuracy)
+    lengths = builds.where(F.col("content").isNotNull()).select("user_id", F.length("content").alias("chars"))
+    with_tier = owner_tiers(lengths, accounts)
+    q = F.percentile_approx("chars", [0.25, 0.5, 0.75], accuracy)
     return (with_tier.groupBy("tier").agg(F.count(F.lit(1)).alias("builds"), q.alias("q"))
             .select("tier", "builds", F.col("q")[0].cast("long").alias("p25"),
                     F.col("q")[1].cast("long").alias("p50"), F.col("q")[2].cast("long").alias("p75")))

@@ -60,14 +60,13 @@ def flatten_settings(builds: DataFrame) -> DataFrame:
 BODY_SIZE_RANGE = (10.0, 12.0)
 LINE_HEIGHT_RANGE = (1.4, 1.6)
 MARGIN_RANGES_PT = {"sixbynine": (54.0, 72.0), "letter": (72.0, 90.0)}
-MM_TO_PT = 72.0 / 25.4
 
 
 def lint_typography(builds: DataFrame) -> DataFrame:
     """(build_id, issue): body_size, line_height, margins, indent_and_spacing."""
     flat = flatten_settings(builds)
     size, height = F.col("body_size"), F.col("line_height")
-    margins = [F.col(c) * F.lit(MM_TO_PT) for c in ("margin_top", "margin_bottom", "margin_left", "margin_right")]
+    margins = [F.col(c) * 72.0 / 25.4 for c in ("margin_top", "margin_bottom", "margin_left", "margin_right")]
     bad_margin = F.lit(False)
     for size_name, (lo, hi) in MARGIN_RANGES_PT.items():
         outside = F.lit(False)

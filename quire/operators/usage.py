@@ -41,12 +41,16 @@ def append_usage(rows: DataFrame, path: str, as_of: dt.datetime) -> DataFrame:
     Ids already stored are skipped, so appending the same input again changes
     nothing. A repeated id is a copy of the same action, so it falls in the
     same month; the check joins on (month, id), letting Spark prune the stored
-    table to the months being appended.
+    table to the months being appended. Rows without a time get ``as_of``, whose month
+    changes between runs, so they are compared on the id alone.
     """
     spark = rows.sparkSession
     new = clean_usage(rows, as_of)
     stored = read_stored_usage(spark, path)
     if stored is not None:
-        new = new.join(stored.select("month", "id"), ["month", "id"], "left_anti")
+        timed = new.join(stored.select("month", "id"), ["month", "id"], "left_anti")
+        undated = rows.where(F.col("created_at").isNull()).select("id").distinct()
+        again = undated.join(stored.select("id"), "id", "left_semi")
+        new = timed.join(again, "id", "left_anti")
     new.select("id", "user_id", "action", "created_at", "month").write.mode("append").partitionBy("month").parquet(path)
     return read_stored_usage(spark, path)

@@ -109,9 +109,10 @@ def load_table(spark: SparkSession, path: str, table: str, fill_nulls: tuple[str
 
     Declared types are enforced; columns missing from the files take their
     defaults; explicit nulls stay null except in ``fill_nulls``. Only the
-    column names stored in the files are looked at, never their types.
+    column names stored in the files are looked at, never their types. In a folder
+    that mixes schema versions, a column that some files lack is null in their rows.
     """
-    stored = set(spark.read.parquet(path).columns)
+    stored = set(spark.read.option("mergeSchema", "true").parquet(path).columns)
     subset = StructType([f for f in schema_of(table).fields if f.name in stored])
     return conform(spark.read.schema(subset).parquet(path), table, fill_nulls=fill_nulls)
 
