@@ -36,16 +36,20 @@ def _matches(text: Column, pattern: str) -> Column:
         F.length(gap).alias("gap"), match.alias("found")))
 
 
-def find_candidates(texts: DataFrame) -> DataFrame:
-    """Candidates of all kinds: the columns of ``texts`` but ``text``, with ``kind, start, end, value``.
-
-    ``texts`` has a unique ``row`` and a ``text``. Positions count characters, ``end`` is
-    exclusive. Matches of one kind do not overlap.
-    """
+def find_matches(texts: DataFrame) -> DataFrame:
+    """The columns of ``texts`` but ``text``, with ``kinds``: the matches of each kind that has any."""
     rest = [c for c in texts.columns if c != "text"]
     kinds = F.array(*(F.struct(F.lit(k).alias("kind"), _matches(F.col("text"), p).alias("matches")) for k, p in KINDS.items()))
-    found = stored(texts.select(*rest, F.filter(kinds, lambda k: F.size(k["matches"]) > 0).alias("kinds")).where("size(kinds) > 0"),
-                   "secret-matches")
+    return texts.select(*rest, F.filter(kinds, lambda k: F.size(k["matches"]) > 0).alias("kinds"))
+
+
+def find_candidates(found: DataFrame) -> DataFrame:
+    """Candidates of all kinds: the columns of ``found`` but ``kinds``, with ``kind, start, end, value``.
+
+    ``found`` has a unique ``row`` and ``kinds`` from ``find_matches``. Positions count
+    characters, ``end`` is exclusive. Matches of one kind do not overlap.
+    """
+    rest = [c for c in found.columns if c != "kinds"]
     each = (found.select(*rest, F.explode("kinds").alias("k")).select(*rest, "k.kind", F.posexplode("k.matches").alias("n", "m"))
             .withColumn("end", F.expr("sum(m.gap + length(m.found)) OVER (PARTITION BY row, kind ORDER BY n)")))
     value = F.when(F.col("kind") == "assign", F.regexp_extract("m.found", ASSIGN, 2)).otherwise(F.col("m.found"))
@@ -71,6 +75,8 @@ def scan_secrets(docs: DataFrame, repository: str, owner: str, max_owners: int =
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(repository).alias("repository"), F.col(owner).alias("owner"),
                        F.coalesce("text", F.lit("")).alias("text"))
+    # Row numbers depend on how a scan is split, so they are given once and read back.
+    rows = stored(find_matches(rows), "secret-matches")
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     found = stored(find_candidates(rows).withColumn("secret", F.sha2("value", 256)).withColumn("rank", rank).drop("value"), "secret-candidates")
     held = stored(ownership(found), "secret-owners")
@@ -78,7 +84,7 @@ def scan_secrets(docs: DataFrame, repository: str, owner: str, max_owners: int =
              .where(F.col("kind").isin(*ALWAYS) | F.col("live")).groupBy("row")
              .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "live", "repositories", "owners"))).alias("spans")))
     none = F.expr("CAST(array() AS array<struct<start:bigint,rank:bigint,end:bigint,kind:string,live:boolean,repositories:bigint,owners:bigint>>)")
-    return rows.drop("text").join(spans, "row", "left").withColumn("spans", F.coalesce("spans", none))
+    return rows.drop("kinds").join(spans, "row", "left").withColumn("spans", F.coalesce("spans", none))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
