@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Largest lookup table broadcast without question.
@@ -18,3 +18,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def null_apart(key: Column, row: Column) -> Column:
+    """Text ``key`` for the left side of a left join; a null becomes a value of its ``row`` that no key equals.
+
+    Null keys match nothing, but Spark would send them all to one task.
+    """
+    return F.coalesce(key, F.concat(F.lit("\0"), row.cast("string")))

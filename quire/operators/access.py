@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.joins import bounded_broadcast
+from quire.functions.joins import bounded_broadcast, null_apart
 from quire.functions.webhooks import nonempty
 
 TABLES = ("accounts", "builds", "templates", "teams", "team_members", "usage_logs")
@@ -168,53 +168,49 @@ def access_audit(accounts: DataFrame, builds: DataFrame, templates: DataFrame, t
                  F.max("visible_rows").cast("long").alias("max_visible")))
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.get_json_object(doc, f"$.{name}")
+def authorize_writes(requests: DataFrame, accounts: DataFrame, builds: DataFrame, templates: DataFrame,
+                     teams: DataFrame, members: DataFrame, free_only: bool = False) -> DataFrame:
+    """Allow or deny each write request by the row-level write policies: ``seq, table_name, op, allowed``.
 
-
-def authorize_writes(requests: DataFrame, accounts: DataFrame, teams: DataFrame, free_only: bool = False) -> DataFrame:
-    """Allow or deny each write request by the row-level write policies.
-
-    ``requests``: (seq, uid, role, table_name, op, old_row, new_row) with rows
-    as JSON. An update must pass for both the old and the new row. Policies:
-    accounts insert own row (only as 'free' when ``free_only``), change by the
-    service role only; builds owner or admin; templates owner of a non-system
-    template or admin; teams owner; team members the team's owner; usage
-    insert own row, change by the service role only. The service role may do
-    anything; anonymous callers nothing.
+    ``requests`` name the caller, the row to update or delete, and the owner, team and
+    system flag that an inserted or updated row would have. An update must pass for both
+    the row as it is and as it would be. Policies: accounts insert own row (with
+    ``free_only`` only if ``new_tier`` is 'free'), change by the service role only; builds
+    owner or admin; templates owner of a non-system template or admin; teams owner; team
+    members the team's owner; usage insert own row, change by the service role only. The
+    service role may do anything, anonymous callers nothing, and nobody else may change a
+    row that does not exist.
     """
-    admins = admin_ids(accounts).withColumn("_admin", F.lit(True))
-    owners = teams.select(F.col("id").alias("_team"), F.col("owner_id").alias("_team_owner"))
-    r = requests.join(admins, "uid", "left")
-    for side in ("old", "new"):
-        r = r.join(owners.select(F.col("_team").alias(f"_{side}_team"), F.col("_team_owner").alias(f"_{side}_owner")),
-                   _field(F.col(f"{side}_row"), "team_id") == F.col(f"_{side}_team"), "left")
-    admin = F.coalesce(F.col("_admin"), F.lit(False))
-    uid = F.col("uid")
-
-    def row_ok(side: str) -> Column:
-        doc = F.col(f"{side}_row")
-        owner = _field(doc, "user_id") == uid
-        table = F.col("table_name")
-        not_system = F.coalesce(_field(doc, "is_system") == F.lit("false"), F.lit(False))
-        account_insert = owner & (F.coalesce(_field(doc, "tier") == F.lit("free"), F.lit(False))
-                                  if free_only else F.lit(True))
-        return F.coalesce(
-            F.when(table == "accounts", (F.col("op") == "insert") & account_insert)
-            .when(table == "builds", owner | admin)
-            .when(table == "templates", (owner & not_system) | admin)
-            .when(table == "teams", _field(doc, "owner_id") == uid)
-            .when(table == "team_members", F.col(f"_{side}_owner") == uid)
-            .when(table == "usage_logs", (F.col("op") == "insert") & owner)
-            .otherwise(F.lit(False)), F.lit(False))
-
-    op = F.col("op")
-    checked = (F.when(op == "insert", row_ok("new"))
-               .when(op == "update", row_ok("old") & row_ok("new"))
-               .when(op == "delete", row_ok("old"))
-               .otherwise(F.lit(False)))
+    owners = teams.groupBy(F.col("id").alias("team_id")).agg(F.min("owner_id").alias("team_owner"))
+
+    def rows(df: DataFrame, table: str, owner: str, is_system: Column = F.lit(None).cast("boolean")) -> DataFrame:
+        # Only rows that requests name go on, so a few requests do not move a large table.
+        named = requests.where(F.col("table_name") == table).select(F.col("row_id").alias("id")).distinct()
+        return df.join(named, "id", "left_semi").select(
+            F.lit(table).alias("_table"), F.col("id").alias("_id"), F.struct(F.col(owner).alias("owner"), is_system.alias("is_system")).alias("_row"))
+
+    current = (rows(builds, "builds", "user_id").union(rows(templates, "templates", "user_id", F.col("is_system")))
+               .union(rows(teams, "teams", "owner_id")).union(rows(members.join(owners, "team_id"), "team_members", "team_owner"))
+               .groupBy("_table", "_id").agg(F.min("_row").alias("_old")))
+    seq = F.col("seq")
+    r = (requests.join(admin_ids(accounts).withColumn("_admin", F.lit(True)), null_apart(F.col("caller_id"), seq) == F.col("uid"), "left")
+         .join(current, (F.col("table_name") == F.col("_table")) & (null_apart(F.col("row_id"), seq) == F.col("_id")), "left")
+         .join(owners, null_apart(F.col("new_team_id"), seq) == F.col("team_id"), "left"))
+    table, op, caller = F.col("table_name"), F.col("op"), F.col("caller_id")
+    admin = F.coalesce("_admin", F.lit(False))
+
+    def passes(owner: Column, is_system: Column) -> Column:
+        own = owner == caller
+        return F.coalesce(F.when(table == "builds", own | admin)
+                          .when(table == "templates", (own & ~is_system) | admin)
+                          .when(table.isin("teams", "team_members"), own), F.lit(False))
+
+    new_owner = F.when(table == "team_members", F.col("team_owner")).otherwise(F.col("new_owner_id"))
+    new = passes(new_owner, F.col("new_is_system"))
+    old = F.col("_old").isNotNull() & passes(F.col("_old.owner"), F.col("_old.is_system"))
+    free = (table != "accounts") | (F.col("new_tier") == "free") if free_only else F.lit(True)
+    checked = (F.when(table.isin("accounts", "usage_logs"), (op == "insert") & (new_owner == caller) & free)
+               .when(op == "insert", new).when(op == "update", old & new).when(op == "delete", old))
     allowed = (F.when(F.col("role") == "service_role", F.lit(True))
-               .when(F.col("role") != "authenticated", F.lit(False))
-               .when(~nonempty(uid), F.lit(False))
-               .otherwise(checked))
+               .when((F.col("role") == "authenticated") & nonempty(caller), checked))
     return r.select("seq", "table_name", "op", F.coalesce(allowed, F.lit(False)).alias("allowed"))

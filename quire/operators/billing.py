@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import webhooks as wh
-from quire.functions.joins import bounded_broadcast
+from quire.functions.joins import bounded_broadcast, null_apart
 from quire.functions.scan import carry_forward, next_in_key
 from quire.sources.tables import ACCOUNT_COLUMNS
 
@@ -84,7 +84,7 @@ def _with_subscription(events: DataFrame, subscriptions: DataFrame, price_tiers:
     subs = subscriptions.select(F.col("id").alias("_sub_id"), F.col("price_id").alias("_sub_price"),
                                 F.col("status").alias("_sub_status"),
                                 F.timestamp_seconds("current_period_end").alias("_sub_cpe"))
-    return (events.join(subs, events["subscription"] == subs["_sub_id"], "left")
+    return (events.join(subs, null_apart(events["subscription"], events["seq"]) == subs["_sub_id"], "left")
             .join(price_tiers, F.col("_sub_price") == F.col("_price"), "left"))
 
 
@@ -178,7 +178,7 @@ def _last_writes(df: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame
 
 def _patched(accounts: DataFrame, writes: DataFrame, key_left: str, key_right: str,
              columns: tuple[str, ...]) -> DataFrame:
-    joined = accounts.join(writes, accounts[key_left] == writes[key_right], "left")
+    joined = accounts.join(writes, null_apart(accounts[key_left], accounts["user_id"]) == writes[key_right], "left")
     out = []
     for c in accounts.columns:
         if c in columns:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.joins import bounded_broadcast
+from quire.functions.scan import next_in_key
 from quire.functions.webhooks import nonempty
 
+#: A week in half microseconds, the unit in which conversion orders its steps.
+WEEK = 2 * 7 * 86_400 * 1_000_000
+
 
 def plan_checkouts(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """The checkout session each request would open, or its rejection code.
@@ -66,20 +70,31 @@ def store_customer_ids(accounts: DataFrame, resolved: DataFrame) -> DataFrame:
             .drop("_new_id").select(*accounts.columns))
 
 
-def checkout_conversion(requests: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
-    """Share of checkout requests per month and price followed by a completed checkout.
+def checkout_conversion(requests: DataFrame, accounts: DataFrame, events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Share of signed-in checkout requests per month and price that led to a completed checkout.
 
-    A request converts when a verified ``checkout.session.completed`` event
-    for a customer id stored on the requesting user's account arrived at or
-    after the request. Completions are reduced to the latest one per user
-    before they meet the requests.
+    A completed checkout belongs to the customer it names and the price of its
+    subscription. It is credited to one request: the latest one before it for that price, by
+    an account with that customer id. A checkout whose subscription or price is not known
+    is credited to none.
     """
-    completions = (events.where(F.col("event_type") == "checkout.session.completed")
-                   .groupBy("customer").agg(F.max("received_at").alias("_done")))
-    per_user = (accounts.select("user_id", F.col("stripe_customer_id").alias("customer"))
-                .join(completions, "customer").groupBy("user_id").agg(F.max("_done").alias("_done")))
-    req = requests.where(F.col("user_id").isNotNull()).join(per_user, "user_id", "left")
-    converted = F.coalesce(F.col("_done") >= F.col("requested_at"), F.lit(False))
-    return (req.groupBy(F.trunc("requested_at", "month").alias("month"), "price_id")
-            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(converted).alias("converted"))
+    asked = requests.where(F.col("user_id").isNotNull()).withColumn("month", F.trunc("requested_at", "month"))
+    customers = accounts.select("user_id", F.col("stripe_customer_id").alias("customer")).where("customer is not null")
+    # A delivery may be repeated; a subscription is bought once.
+    bought = (events.where(F.col("event_type") == "checkout.session.completed").groupBy("customer", "subscription")
+              .agg(F.min("received_at").alias("time"))
+              .join(subscriptions.select(F.col("id").alias("subscription"), "price_id"), "subscription"))
+
+    def steps(df: DataFrame, month: Column, time: str, bit: int) -> DataFrame:
+        # Even numbers are requests and odd ones completions, both in order of time.
+        return df.where("customer is not null and price_id is not null").select(
+            F.struct("customer", "price_id").alias("buyer"), month.alias("month"), (F.unix_micros(time) * 2 + bit).alias("at"))
+
+    log = steps(asked.join(customers, "user_id"), F.col("month"), "requested_at", 0).union(
+        steps(bought, F.lit(None).cast("date"), "time", 1))
+    credited = (next_in_key(log, "buyer", "at", span=WEEK).where("month is not null and next_at % 2 = 1")
+                .groupBy("month", "buyer.price_id").agg(F.count("*").alias("converted")))
+    return (asked.groupBy("month", "price_id").agg(F.count("*").alias("requests"))
+            .join(credited, ["month", "price_id"], "left")
+            .select("month", "price_id", "requests", F.coalesce("converted", F.lit(0)).alias("converted"))
             .withColumn("conversion", F.col("converted") / F.col("requests")))

@@ -14,6 +14,12 @@ def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.access_audit(t.accounts, t.builds, t.templates, t.teams, t.team_members, t.usage_logs)
 
 
+def authorize_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the write policies allow each request of ``write_requests``."""
+    t = Tables(spark, data_dir)
+    return acc.authorize_writes(t.write_requests, t.accounts, t.builds, t.templates, t.teams, t.team_members)
+
+
 def visible_counts(spark: SparkSession, data_dir: str, table: str, principals: DataFrame) -> DataFrame:
     """Rows of ``table`` each principal may read."""
     t = Tables(spark, data_dir)

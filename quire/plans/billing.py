@@ -140,12 +140,12 @@ def sync_accounts_from_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of checkout requests per month and price followed by a completed checkout."""
+    """Share of checkout requests per month and price that led to a completed checkout."""
     from quire.operators.checkout import checkout_conversion as conversion
 
     t = Tables(spark, data_dir)
     events = bill.accepted_events(t.billing_events, signing_secret(spark))
-    return conversion(t.checkout_requests, t.accounts, events)
+    return conversion(t.checkout_requests, t.accounts, events, t.subscriptions)
 
 
 SUBSCRIPTION_RECONCILIATION_SQL = """

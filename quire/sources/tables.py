@@ -46,6 +46,10 @@ _DDL = {
         "requested_at timestamp"
     ),
     "invite_requests": "seq bigint, caller_id string, email string, requested_at timestamp",
+    "write_requests": (
+        "seq bigint, caller_id string, role string, table_name string, op string, row_id string, "
+        "new_owner_id string, new_team_id string, new_is_system boolean, requested_at timestamp"
+    ),
 }
 
 #: Declared schema of every table as Spark DDL, by table name.

@@ -93,12 +93,14 @@ def test_admin_sees_all_accounts_but_only_own_usage(spark):
 
 def test_free_only_account_inserts(spark):
     accounts = spark.createDataFrame([("x", None, False)], "user_id string, email string, is_admin boolean")
-    teams = spark.createDataFrame([], "id string, owner_id string")
+    rows = spark.createDataFrame([], "id string, user_id string, owner_id string, team_id string, is_system boolean")
     req = spark.createDataFrame(
-        [(1, "u", "authenticated", "accounts", "insert", None, '{"user_id": "u", "tier": "publisher"}')],
-        "seq bigint, uid string, role string, table_name string, op string, old_row string, new_row string")
-    assert acc.authorize_writes(req, accounts, teams).first().allowed is True
-    assert acc.authorize_writes(req, accounts, teams, free_only=True).first().allowed is False
+        [(1, "u", "authenticated", "accounts", "insert", None, "u", None, None, "publisher")],
+        "seq bigint, caller_id string, role string, table_name string, op string, row_id string, new_owner_id string, "
+        "new_team_id string, new_is_system boolean, new_tier string")
+    tables = (accounts, rows, rows, rows.drop("team_id"), rows.drop("owner_id"))
+    assert acc.authorize_writes(req, *tables).first().allowed is True
+    assert acc.authorize_writes(req, *tables, free_only=True).first().allowed is False
 
 
 def test_return_urls_keep_their_query(spark):
