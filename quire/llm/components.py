@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     of each edge by what they point at, so the graph shrinks until no edge is
     left. The smallest neighbour is an aggregate with partial sums in each task,
     and both joins have stored inputs, so a node with a huge share of the edges
-    is split among tasks. The rounds grow with the logarithm of the longest path.
+    is split among tasks. Where nodes are in no order along paths, as hashes are, the
+    rounds grow slower than the logarithm of the graph; a path in rising order loses one node a round.
     """
     a, b = edges.columns
     graph = edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
