@@ -93,39 +93,32 @@ def visible_teams(teams: DataFrame, principals: DataFrame) -> DataFrame:
 
 
 def _member_counts(principals: DataFrame, members: DataFrame, teams: DataFrame) -> DataFrame:
-    """(uid, n): member rows visible to each signed-in principal, without pairing rows with principals.
+    """Member rows each signed-in principal reaches as team owner, as member or by e-mail: ``uid, n``.
 
-    A row is visible through its team's owner (A), its user id (B) or its
-    e-mail (C). By inclusion-exclusion, |A u B u C| = |A| + |B| + |C| - |AB|
-    - |AC| - |BC| + |ABC|, and every term is a count of member rows grouped by
-    the keys it matches on, joined to the principals one row per key.
+    A row counts once under each user id it names, once under its e-mail and once under each
+    pair of both. What a principal reaches is the count of its id plus that of its
+    e-mail less that of the pair, so one aggregate of the members serves every principal.
     """
-    rows = members.join(teams.select(F.col("id").alias("team_id"), "owner_id"), "team_id", "left").select(
-        "owner_id", "user_id", "email")
-    same = F.col("owner_id") == F.col("user_id")
-
-    def term(name: str, keys: dict[str, str], where: Column | None = None) -> DataFrame:
-        df = rows.where(where) if where is not None else rows
-        for column in keys:
-            df = df.where(F.col(column).isNotNull())
-        return df.groupBy(*[F.col(c).alias(k) for c, k in keys.items()]).agg(F.count(F.lit(1)).alias(name))
-
-    p = principals.where(F.col("role") == "authenticated").select("uid", "email").where(F.col("uid").isNotNull())
-    terms = [
-        (term("a", {"owner_id": "uid"}), ["uid"], 1),
-        (term("b", {"user_id": "uid"}), ["uid"], 1),
-        (term("c", {"email": "email"}), ["email"], 1),
-        (term("ab", {"owner_id": "uid"}, same), ["uid"], -1),
-        (term("ac", {"owner_id": "uid", "email": "email"}), ["uid", "email"], -1),
-        (term("bc", {"user_id": "uid", "email": "email"}), ["uid", "email"], -1),
-        (term("abc", {"owner_id": "uid", "email": "email"}, same), ["uid", "email"], 1),
-    ]
-    total = F.lit(0)
-    for df, keys, sign in terms:
-        p = p.join(df, keys, "left")
-        name = df.columns[-1]
-        total = total + F.lit(sign) * F.coalesce(F.col(name), F.lit(0))
-    return p.select("uid", total.alias("n"))
+    email, none = F.col("email"), F.lit(None).cast("string")
+
+    def key(uid: Column, address: Column) -> Column:
+        return F.struct(uid.alias("uid"), address.alias("email"))
+
+    def with_email(value: Column) -> Column:
+        return F.when(email.isNotNull(), value)
+
+    ids = F.array_distinct(F.array_compact(F.array("owner_id", "user_id")))
+    keys = F.concat(F.transform(ids, lambda uid: key(uid, none)), F.transform(ids, lambda uid: with_email(key(uid, email))),
+                    F.array(with_email(key(none, email))))
+    counts = (members.join(teams.select(F.col("id").alias("team_id"), "owner_id"), "team_id", "left")
+              .select(F.explode(F.array_compact(keys)).alias("key")).groupBy("key").agg(F.count("*").alias("n")))
+    uid = F.col("uid")
+    terms = F.array(F.struct(key(uid, none).alias("key"), F.lit(1).alias("sign")),
+                    with_email(F.struct(key(none, email).alias("key"), F.lit(1).alias("sign"))),
+                    with_email(F.struct(key(uid, email).alias("key"), F.lit(-1).alias("sign"))))
+    return (principals.where((F.col("role") == "authenticated") & uid.isNotNull()).select("uid", "email").distinct()
+            .select("uid", "email", F.explode(F.array_compact(terms)).alias("term")).select("uid", "email", "term.*")
+            .join(counts, "key").groupBy("uid", "email").agg(F.sum(F.col("sign") * F.col("n")).alias("n")).select("uid", "n"))
 
 
 def visible_members(members: DataFrame, teams: DataFrame, principals: DataFrame) -> DataFrame:
