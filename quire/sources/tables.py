@@ -11,7 +11,7 @@ import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 _DDL = {
     "auth_users": "id string, email string, created_at timestamp",
@@ -108,17 +108,26 @@ def conform(df: DataFrame, table: str, fill_nulls: tuple[str, ...] = ()) -> Data
     return df.select(*cols)
 
 
+def _with_defaults(table: str) -> StructType:
+    """Declared schema of ``table`` whose columns, where a file lacks them, are read as their default."""
+    defaults = DEFAULTS.get(table, {})
+    return StructType([
+        StructField(f.name, f.dataType, f.nullable, dict.fromkeys(("CURRENT_DEFAULT", "EXISTS_DEFAULT"), _literal(defaults[f.name])))
+        if f.name in defaults else f for f in schema_of(table).fields])
+
+
+def _literal(value: object) -> str:
+    return f"'{value}'" if isinstance(value, str) else str(value).lower()
+
+
 def load_table(spark: SparkSession, path: str, table: str, fill_nulls: tuple[str, ...] = ()) -> DataFrame:
-    """Typed scan of one table version, whichever schema version wrote it.
+    """Typed scan of one table version, whichever schema versions wrote its files.
 
-    Declared types are enforced; columns missing from the files take their
-    defaults; explicit nulls stay null except in ``fill_nulls``. Only the
-    column names stored in the files are looked at, never their types. In a folder
-    that mixes schema versions, a column that some files lack is null in their rows.
+    Nothing is inferred: the declared schema is read from every file, and the scan gives
+    the rows of a file that lacks a column that column's default. Explicit nulls stay
+    null except in ``fill_nulls``.
     """
-    stored = set(spark.read.option("mergeSchema", "true").parquet(path).columns)
-    subset = StructType([f for f in schema_of(table).fields if f.name in stored])
-    return conform(spark.read.schema(subset).parquet(path), table, fill_nulls=fill_nulls)
+    return conform(spark.read.schema(_with_defaults(table)).parquet(path), table, fill_nulls=fill_nulls)
 
 
 def load_accounts(spark: SparkSession, path: str) -> DataFrame:

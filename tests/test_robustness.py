@@ -86,7 +86,11 @@ def test_mixed_schema_versions_keep_stored_values(spark, sf001):
     accounts = Tables(spark, sf001).accounts
     accounts.select("user_id", "tier", "created_at").coalesce(1).write.parquet(f"{path}/t")
     accounts.coalesce(1).write.mode("append").parquet(f"{path}/t")
-    assert load_accounts(spark, f"{path}/t").where("email is not null").count() == accounts.where("email is not null").count()
+    loaded = load_accounts(spark, f"{path}/t")
+    assert loaded.where("email is not null").count() == accounts.where("email is not null").count()
+    unknown = accounts.where("is_admin is null").count()  # explicit nulls stay, rows of the old file get the default
+    assert unknown > 0 and loaded.where("is_admin is null").count() == unknown
+    assert loaded.where("tier is null").count() == 0
 
 
 def test_bodies_and_covers_stay_out_of_exchanges(spark, sf001):
