@@ -315,65 +315,75 @@ def _align_union(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b.select(*[b[c].cast(a.schema[c].dataType).alias(c) for c in a.columns]))
 
 
-def _last_write_structs(df: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
-    """Per ``key``: for each column the last write as struct(s = seq, w = value), and the last event."""
+def _last_write_structs(df: DataFrame, keys: list[str], columns: tuple[str, ...]) -> DataFrame:
+    """Per key: for each column the last write as struct(s = seq, w = value), the last event and the seqs of tier moves."""
     aggs = [F.max(F.when(F.col(f"w_{c}").isNotNull(), F.struct(F.col("seq").alias("s"), F.col(f"w_{c}").alias("w"))))
             .alias(f"l_{c}") for c in columns]
-    return df.groupBy(key).agg(*aggs, F.max(F.struct(F.col("seq").alias("s"), F.col("received_at").alias("r")))
-                               .alias("l_event"))
+    return df.groupBy(*keys).agg(*aggs, F.max(F.struct(F.col("seq").alias("s"), F.col("received_at").alias("r")))
+                                 .alias("l_event"), *_tier_seqs())
 
 
-def replay_accounts(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame, prices: DataFrame,
-                    history: bool = False) -> DataFrame:
+def _tier_seqs() -> list[Column]:
+    """First and last event that sets the tier to publisher, and the first that sets another one."""
+    publisher = F.col("w_tier")["v"].eqNullSafe(F.lit("publisher"))
+    to_publisher = F.when(F.col("w_tier").isNotNull() & publisher, F.col("seq"))
+    to_other = F.when(F.col("w_tier").isNotNull() & ~publisher, F.col("seq"))
+    return [F.max(to_publisher).alias("last_publisher"), F.min(to_other).alias("first_other")]
+
+
+def replay_accounts(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
     """Account state after applying a mixed event log in seq order.
 
     ``events`` are decoded deliveries already accepted for application. Every
     account is returned with all its columns; updated_at is the receipt time of
-    the last event that touched it. With ``history`` the state after every
-    event that touched an account is returned instead (``account_history``).
+    the last event that touched it.
+    """
+    return replay_with_upgrades(accounts, events, subscriptions, prices).select(*ACCOUNT_COLUMNS)
 
-    Events matched through an account's stored customer id are reduced per
-    account. Events matched through a customer id that a link gave to an
-    e-mail are reduced per e-mail before they reach the accounts holding that
-    e-mail, so a widely shared address never multiplies events by accounts.
+
+def replay_with_upgrades(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
+    """``replay_accounts`` plus ``became_publisher``: whether some event raised the account to publisher from another tier.
+
+    Events matched through a stored customer id are reduced per customer id and the
+    span of the log in which it holds. Events matched through a customer id that a link
+    gave to an e-mail are reduced per e-mail. Both reach the accounts afterwards, so neither
+    a widely shared address nor its customer id multiplies events by accounts.
     """
-    if history:
-        return account_history(accounts, events, subscriptions, prices)
     link_rows = links(events)
     p = patches(events, subscriptions, prices)
     per_email_links = link_rows.groupBy("email").agg(
         F.min("seq").alias("first_link"),
         F.max(F.struct(F.col("seq").alias("s"), F.col("customer_id").alias("c"),
                        F.col("received_at").alias("r"))).alias("last_link"))
-    holders = accounts.select("user_id", "email", "stripe_customer_id")
-    initial = (holders.join(per_email_links.select("email", "first_link"), "email", "left")
-               .where(F.col("stripe_customer_id").isNotNull())
-               .select(F.col("user_id").alias("_i_user"), F.col("stripe_customer_id").alias("_i_customer"),
-                       F.coalesce(F.col("first_link"), F.lit(_MAX_SEQ)).alias("_i_hi")))
+    holders = (accounts.select(*ACCOUNT_COLUMNS, null_apart(F.col("email"), F.col("user_id")).alias("_email"))
+               .join(per_email_links.withColumnRenamed("email", "_l_email"), F.col("_email") == F.col("_l_email"), "left")
+               .withColumn("_hi", F.coalesce(F.col("first_link"), F.lit(_MAX_SEQ))))
+    held = (holders.where(F.col("stripe_customer_id").isNotNull())
+            .select(F.col("stripe_customer_id").alias("_customer"), F.col("_hi").alias("_until")).distinct())
     writes = ["seq", "received_at"] + [f"w_{c}" for c in PATCH_COLUMNS]
-    own = (p.join(initial, (F.col("customer") == F.col("_i_customer")) & (F.col("seq") < F.col("_i_hi")))
-           .select(F.col("_i_user").alias("user_id"), *writes))
+    own = (p.join(held, (F.col("customer") == F.col("_customer")) & (F.col("seq") < F.col("_until")))
+           .select("_customer", "_until", *writes))
     email_intervals = (next_in_key(link_rows, "email", "seq", name="next_link")
                        .where(F.col("customer_id").isNotNull())
                        .select(F.col("email").alias("_e_email"), F.col("customer_id").alias("_e_customer"),
                                F.col("seq").alias("_e_lo"), F.coalesce(F.col("next_link"), F.lit(_MAX_SEQ)).alias("_e_hi")))
     shared = (p.join(email_intervals, (F.col("customer") == F.col("_e_customer"))
                      & (F.col("seq") > F.col("_e_lo")) & (F.col("seq") < F.col("_e_hi")))
-              .select(F.col("_e_email").alias("email"), *writes))
-    by_account = _last_write_structs(own, "user_id", PATCH_COLUMNS)
-    by_email = _last_write_structs(shared, "email", PATCH_COLUMNS).select(
-        "email", *[F.col(f"l_{c}").alias(f"e_{c}") for c in PATCH_COLUMNS], F.col("l_event").alias("e_event"))
-    joined = (accounts.select(*ACCOUNT_COLUMNS)
-              .join(by_account, "user_id", "left")
-              .join(by_email, "email", "left")
-              .join(per_email_links.select("email", "last_link"), "email", "left"))
+              .select("_e_email", *writes))
+    results = [*[f"l_{c}" for c in PATCH_COLUMNS], "l_event", "last_publisher", "first_other"]
+    by_customer = _last_write_structs(own, ["_customer", "_until"], PATCH_COLUMNS)
+    by_email = _last_write_structs(shared, ["_e_email"], PATCH_COLUMNS).select("_e_email", *[F.col(c).alias(f"e_{c}") for c in results])
+    joined = (holders
+              .join(by_customer, (null_apart(F.col("stripe_customer_id"), F.col("user_id")) == F.col("_customer"))
+                    & (F.col("_hi") == F.col("_until")), "left")
+              .join(by_email, F.col("_email") == F.col("_e_email"), "left"))
     link_event = F.when(F.col("last_link").isNotNull(),
                         F.struct(F.col("last_link")["s"].alias("s"), F.col("last_link")["r"].alias("r")))
-    last_event = F.greatest(F.col("l_event"), F.col("e_event"), link_event)
+    last_event = F.greatest(F.col("l_event"), F.col("e_l_event"), link_event)
     out = []
     for c in ACCOUNT_COLUMNS:
         if c in PATCH_COLUMNS:
-            last = F.greatest(F.col(f"l_{c}"), F.col(f"e_{c}"))
+            last = F.greatest(F.col(f"l_{c}"), F.col(f"e_l_{c}"))
             out.append(F.when(last.isNotNull(), last["w"]["v"]).otherwise(F.col(c)).alias(c))
         elif c == "stripe_customer_id":
             out.append(F.when(F.col("last_link").isNotNull(), F.col("last_link")["c"]).otherwise(F.col(c)).alias(c))
@@ -381,7 +391,11 @@ def replay_accounts(accounts: DataFrame, events: DataFrame, subscriptions: DataF
             out.append(F.coalesce(last_event["r"], F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    last_publisher = F.greatest("last_publisher", "e_last_publisher")
+    # From another stored tier any such event is an upgrade; from publisher only one after a move away.
+    upgraded = last_publisher.isNotNull() & (~F.col("tier").eqNullSafe(F.lit("publisher"))
+                                             | F.coalesce(last_publisher > F.least("first_other", "e_first_other"), F.lit(False)))
+    return joined.select(*out, upgraded.alias("became_publisher"))
 
 
 def account_history(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame,
@@ -493,9 +507,21 @@ def subscription_reconciliation(accounts: DataFrame, subscriptions: DataFrame, p
             .where(F.size("issues") > 0))
 
 
-def tier_transitions_by_month(changes: DataFrame, events: DataFrame) -> DataFrame:
+def alike_accounts(accounts: DataFrame) -> DataFrame:
+    """One account of each set with the same e-mail, customer id and tier, with the number of ``holders``.
+
+    Billing events move all accounts of a set alike, so tier changes need only one of them.
+    """
+    return (accounts.groupBy("email", "stripe_customer_id", "tier")
+            .agg(F.min("user_id").alias("user_id"), F.count_distinct("user_id").alias("holders")))
+
+
+def tier_transitions_by_month(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
     """Plan movements per UTC month of receipt: (month, old_tier, new_tier, accounts, changes)."""
-    received = events.select("seq", "received_at")
-    return (changes.join(received, "seq")
-            .groupBy(F.trunc("received_at", "month").alias("month"), "old_tier", "new_tier")
-            .agg(F.count_distinct("user_id").alias("accounts"), F.count(F.lit(1)).alias("changes")))
+    alike = alike_accounts(accounts)
+    touched = matched_patches(alike, events.where(F.col("event_type").isin(*TIER_EVENTS)), subscriptions, prices)
+    changes = tier_changes_matched(alike, touched).join(events.select("seq", "received_at"), "seq")
+    per_set = (changes.groupBy(F.trunc("received_at", "month").alias("month"), "old_tier", "new_tier", "user_id")
+               .agg(F.count(F.lit(1)).alias("n")).join(alike.select("user_id", "holders"), "user_id"))
+    return (per_set.groupBy("month", "old_tier", "new_tier")
+            .agg(F.sum("holders").alias("accounts"), F.sum(F.col("holders") * F.col("n")).alias("changes")))

@@ -129,13 +129,9 @@ def sync_accounts_from_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(classified.where(F.col("problem").isNotNull())
                 .select("seq", "event_id", "received_at", F.col("problem").alias("reason")), "billing_quarantine")
     events = bill.accepted_events(raw, secret, classified)
-    accounts = t.accounts
-    snapshot = write_table(bill.replay_accounts(accounts, events, t.subscriptions, t.prices), "accounts")
-    tier_events = events.where(F.col("event_type").isin(*bill.TIER_EVENTS))
-    touched = bill.matched_patches(accounts, tier_events, t.subscriptions, t.prices)
-    changes = bill.tier_changes_matched(accounts, touched)
-    new_teams = team_ops.team_rows(team_ops.new_publisher_teams(changes, t.teams), as_of(spark))
-    write_table(t.teams.unionByName(new_teams), "teams")
+    replayed = write_table(bill.replay_with_upgrades(t.accounts, events, t.subscriptions, t.prices), "account_changes")
+    snapshot = write_table(replayed.drop("became_publisher"), "accounts")
+    write_table(team_ops.with_publisher_teams(t.teams, replayed.where("became_publisher").select("user_id"), as_of(spark)), "teams")
     return snapshot
 
 
@@ -169,6 +165,4 @@ def tier_transitions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     classified = write_table(bill.classify_deliveries(t.billing_events, signing_secret(spark)), "billing_deliveries")
     events = bill.accepted_events(t.billing_events, signing_secret(spark), classified)
-    tier_events = events.where(F.col("event_type").isin(*bill.TIER_EVENTS))
-    touched = bill.matched_patches(t.accounts, tier_events, t.subscriptions, t.prices)
-    return bill.tier_transitions_by_month(bill.tier_changes_matched(t.accounts, touched), events)
+    return bill.tier_transitions_by_month(t.accounts, events, t.subscriptions, t.prices)

@@ -9,10 +9,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quire.operators import billing as bill
 from quire.plans import billing as plans
-from quire.sources.tables import ACCOUNT_COLUMNS
+from quire.sources.tables import ACCOUNT_COLUMNS, SCHEMAS, schema_of
 from tests import billing_model as model
 from tests.oracle import duck, normalize
 
@@ -197,3 +198,45 @@ def test_tier_transitions_match_sequential_model(spark, data_dir):
     want = [(m, o, n, len(u), c) for (m, o, n), (u, c) in groups.items()]
     got = plans.tier_transitions_by_month(spark, data_dir)
     assert normalize(tuple(r) for r in got.collect()) == normalize(want)
+
+
+def test_upgrades_agree_with_history(spark, data_dir):
+    from quire.plans.common import Tables
+    t = Tables(spark, data_dir)
+    events = bill.accepted_events(t.billing_events, SECRET)
+    changes = bill.tier_changes(bill.account_history(t.accounts, events, t.subscriptions, t.prices)).collect()
+    want = {c.user_id for c in changes if c.new_tier == "publisher"}
+    got = bill.replay_with_upgrades(t.accounts, events, t.subscriptions, t.prices).where("became_publisher").collect()
+    assert {r.user_id for r in got} == want and want
+
+
+def _joined_rows(node) -> list[int]:
+    """Rows that each join of an executed plan has made."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _joined_rows(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return _joined_rows(node.plan())
+    own = [node.metrics().apply("numOutputRows").value()] if "Join" in name else []
+    children = node.children()
+    return own + [n for i in range(children.size()) for n in _joined_rows(children.apply(i))]
+
+
+def test_shared_address_does_not_multiply_events(spark):
+    # Made-up accounts that share one address and its customer id, and many events of that customer.
+    accounts = spark.range(300).selectExpr("concat('u', id) user_id", "'all@example.com' email", "'free' tier", "'c0' stripe_customer_id")
+    for column in ACCOUNT_COLUMNS:
+        if column not in accounts.columns:
+            accounts = accounts.withColumn(column, F.lit(None).cast(schema_of("accounts")[column].dataType))
+    empty = {f: "CAST(null AS string)" for f in ("price_id", "first_name", "last_name", "phone", "status")}
+    events = spark.range(1, 401).selectExpr(
+        "id seq", "timestamp_seconds(id) received_at", "CASE WHEN id = 200 THEN 'customer.created' ELSE 'customer.subscription.updated' END event_type",
+        "CASE WHEN id = 200 THEN 'c1' ELSE 's1' END object_id", "'all@example.com' email", "CASE WHEN id < 200 THEN 'c0' ELSE 'c1' END customer",
+        "'s1' subscription", "CAST(null AS timestamp) current_period_end", *(f"{e} {f}" for f, e in empty.items() if f != "price_id"),
+        "CASE WHEN id = 300 THEN 'p' END price_id")
+    prices = spark.createDataFrame([("p", "publisher", "month", 0)], SCHEMAS["prices"])
+    found = bill.replay_with_upgrades(accounts, events, spark.createDataFrame([], SCHEMAS["subscriptions"]), prices)
+    assert found.where("became_publisher AND tier = 'free' AND stripe_customer_id = 'c1'").count() == 300
+    found.collect()
+    rows = _joined_rows(found._jdf.queryExecution().executedPlan())
+    assert rows and max(rows) <= 400
