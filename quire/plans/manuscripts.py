@@ -68,11 +68,11 @@ def lint_emphasis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manuscript_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every manuscript into stored block, contents and chapter tables; report structure counts."""
-    builds = Tables(spark, data_dir).builds
-    write_table(ms.split_blocks(builds), "manuscript_blocks")
-    write_table(ms.build_toc(builds), "manuscript_contents")
-    write_table(ms.split_chapters(builds), "manuscript_chapters")
-    return ms.structure_counts(builds)
+    docs = write_table(ms.parse_lines(Tables(spark, data_dir).builds), "manuscript_lines")
+    write_table(ms.blocks_of(docs), "manuscript_blocks")
+    write_table(ms.contents_of(docs), "manuscript_contents")
+    write_table(ms.chapters_of(docs), "manuscript_chapters")
+    return ms.structure_counts(docs)
 
 
 def refresh_build_stats(spark: SparkSession, data_dir: str) -> DataFrame:

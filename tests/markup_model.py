@@ -77,7 +77,7 @@ def toc(content):
 def chapters(content):
     groups = [[None, []]]
     for line in lines(content):
-        if line.startswith("# "):
+        if line.startswith("# ") and line[2:].strip(SPACE_TAB):
             groups.append([line[2:].strip(SPACE_TAB), []])
         else:
             groups[-1][1].append(line)

@@ -137,3 +137,15 @@ def test_emphasis_threshold(spark):
     builds = spark.createDataFrame([("a", one), ("b", two)], "id string, content string")
     flags = {r.build_id: r.flagged for r in ms.lint_emphasis(builds).collect()}
     assert flags == {"a": False, "b": True}
+
+
+def test_order_of_lines_needs_no_shuffle(spark):
+    # Made-up manuscripts: an empty heading, blank edges, and one long text.
+    texts = ["# \nintro\n\n# One\n\na\nb\n \n# \nc\n\n", "\n\n# \t\n", "# A\n## B\n#### C\n### D\n" + "word\nmore\n\n" * 20_000, "x", "", None]
+    builds = spark.createDataFrame(list(enumerate(texts)), "id int, content string").repartition(8).selectExpr("string(id) id", "content")
+    _same(ms.contents_of(ms.parse_lines(builds)), [tuple(r) for r in ms.build_toc(builds).collect()])
+    for run, expected in ((ms.split_blocks, mm.blocks), (ms.split_chapters, mm.chapters), (ms.lint_structure, mm.lint)):
+        found = run(builds)
+        _same(found, [(str(i), *row) for i, text in enumerate(texts) if text for row in expected(text)])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan.split("== Initial Plan ==")[0]
