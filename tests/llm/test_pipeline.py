@@ -68,28 +68,48 @@ def test_pipeline_runs_over_a_folder(spark, corpus):
     assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy", "shuffle_key"] and found.count() > 20
 
 
-def test_operators_take_any_other_columns_and_empty_tables(spark, corpus):
-    docs = corpus[0]
-    wide = docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
-    benchmark = spark.createDataFrame([(1, BENCHMARK, "x")], "item_id bigint, text string, doc_id string")
+def _runs(docs, benchmark):
+    """Every operator on documents, by name, as a function of the documents."""
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"), F.lit("x").alias("text"))
-    runs = {
+    return {
         "lines": lambda d: lines.drop_repeated_chunks(d),
         "secrets": lambda d: secrets.scan_secrets(d, "doc_id", "source"),
         "simhash": lambda d: simhash.simhash_groups(d),
         "one per group": lambda d: simhash.keep_one_per_group(d),
         "language": lambda d: language.keep_identified(d, language.train_filter(d)),
         "toxicity": lambda d: d.select("doc_id", toxicity.toxicity(F.col("text"), toxicity.train(d, labels))),
-        "mixing": lambda d: mixing.mix_sources(d.drop(*mixing.ADDED)),
+        "mixing": lambda d: mixing.mix_sources(d),
         "found items": lambda d: decontamination.find_contaminated(d, benchmark),
         "clean": lambda d: decontamination.drop_contaminated(d, benchmark),
         "markov": lambda d: markov.score_texts(d, F.coalesce(F.col("doc_id") % 7 == 2, F.lit(False))),
     }
-    for name, run in runs.items():
+
+
+def test_operators_take_any_other_columns_and_empty_tables(spark, corpus):
+    docs = corpus[0]
+    wide = docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    benchmark = spark.createDataFrame([(1, BENCHMARK, "x")], "item_id bigint, text string, doc_id string")
+    for name, run in _runs(docs, benchmark).items():
         assert run(wide).count() == run(docs).count() > 0, name
         assert run(wide.limit(0)).count() == 0, name
 
 
+def test_operators_take_long_texts_nulls_and_repeated_rows(spark):
+    rng = random.Random(13)
+    long = "\n".join(_sentence(rng, "abcdefgh") for _ in range(20_000)) + " " + BENCHMARK
+    rows = [(1, long, "aa", "web", len(long)), (None,) * 5, (None,) * 5, (2, "a" * 1_000_000, "aa", None, None), (3, BENCHMARK, None, "web", None)]
+    rows += [(4, _sentence(rng, "abcdefgh"), "aa", "web", 1)] * 3
+    docs = spark.createDataFrame(rows, DOCS)
+    benchmark = spark.createDataFrame([(1, BENCHMARK)], "item_id bigint, text string")
+    counts = {name: run(docs).count() for name, run in _runs(docs, benchmark).items() if name not in ("mixing", "language")}
+    every = dict.fromkeys(("lines", "secrets", "simhash", "toxicity", "markov"), 8)
+    assert counts == every | {"one per group": 5, "found items": 2, "clean": 6}
+    assert {r.doc_id for r in language.keep_identified(docs, language.train_filter(docs)).collect()} >= {1, 4}
+    # Equal rows are repeated equally often, each copy on its own.
+    copies = mixing.mix_sources(docs, total=5.0).where("doc_id = 4").groupBy("copy").count().collect()
+    assert copies and all(r["count"] == 3 for r in copies)
+
+
 def test_empty_and_repeated_vectors(spark):
     rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "a"), (2, [2.0, 0.0], "b"), (None, [0.0, 1.0], "c"), (3, None, "d")]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, links string")
