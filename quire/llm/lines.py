@@ -4,6 +4,10 @@ Texts are cut into chunks of lines at places that the lines themselves choose, s
 passage gives the same chunks wherever it stands. Of a chunk that several documents
 hold, the document with the smallest id keeps its copy, once the bytes are found equal.
 
+Runs of words are compared too, wherever they begin: of each passage of ``PASSAGE`` words, the
+words themselves choose at least one run of ``RUN`` words. A run that several documents hold is
+extended on both sides to all words that its document shares with the one that keeps its copy.
+
 A line ends at a line break; a long line is cut at its sentence ends as well and is a
 context of its own, so a paragraph that is repeated as a whole is removed as a whole.
 Elsewhere a chunk ends where a rolling hash over the hashes of the last two lines says so.
@@ -28,7 +32,12 @@ from quire.llm.common import as_bytes, bounded_batches, read_table, stored
 SPACING = 2
 #: Bytes from which a line is long. Shorter chunks than MIN_BYTES are never removed.
 LONG_LINE, MIN_BYTES = 160, 40
+#: Words of a passage that is found wherever it stands, and of the runs it is found by. Chosen runs
+#: that follow each other touch, so less than PASSAGE - RUN words are left on each side of them.
+PASSAGE, RUN = 50, 26
 _ENDS = re.compile(rb"\n|[.!?]+[ \t]+")
+_BEFORE, _AFTER = re.compile(rb"\S+\s+"), re.compile(rb"\s+\S+")
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def line_chunks(text: bytes) -> list[tuple[int, int]]:
@@ -72,29 +81,98 @@ def line_chunks(text: bytes) -> list[tuple[int, int]]:
     return out
 
 
+def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of each word, as ``bytes.split`` finds them."""
+    codes = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(codes) + 2, np.int8)
+    inside[1:-1] = (codes != 32) & ((codes < 9) | (codes > 13))
+    steps = np.diff(inside)
+    return np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
+
+
+def word_runs(text: bytes) -> list[tuple[int, int]]:
+    """Start and end byte of the chosen runs of ``RUN`` words: of all that begin in a passage's first words, the one with the least hash."""
+    words = text.split()
+    if len(words) < PASSAGE:
+        return []
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(np.fromiter(map(crc32, words), np.uint64, len(words)) * _MIX, out=sums[1:])
+    order = sums[RUN:] - sums[:-RUN]
+    least = (order ^ (order >> np.uint64(32))) * _MIX >> np.uint64(32) << np.uint64(32) | np.arange(len(order), dtype=np.uint64)
+    width, wanted = 1, PASSAGE - RUN + 1
+    while width < wanted:  # least of so many runs from each on, with its number in the lower half
+        step = min(width, wanted - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    chosen = (least[np.append(True, least[1:] != least[:-1])] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    starts, ends = _words(text)
+    return list(zip(starts[chosen].tolist(), ends[chosen + RUN - 1].tolist()))
+
+
 def _find_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, starts, ends, hashes = [], [], [], []
+        rows, starts, ends, hashes, runs = [], [], [], [], []
         for row, text in enumerate(as_bytes(batch.column(2))):
-            for start, end in line_chunks(text):
-                chunk = text[start:end].strip()
-                if len(chunk) >= MIN_BYTES:
-                    rows.append(row)
-                    starts.append(start)
-                    ends.append(end)
-                    hashes.append(xxh64_intdigest(chunk))
+            for run, spans in enumerate((line_chunks(text), word_runs(text))):
+                for start, end in spans:
+                    chunk = text[start:end].strip()
+                    if len(chunk) >= MIN_BYTES or run:
+                        rows.append(row)
+                        starts.append(start)
+                        ends.append(end)
+                        hashes.append(xxh64_intdigest(chunk, run))
+                        runs.append(bool(run))
         at = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(at), batch.column(1).take(at), pa.array(np.array(hashes, np.uint64).view(np.int64)),
-             pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["own", "rank", "hash", "start", "end"])
+             pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(runs, pa.bool_())], ["own", "rank", "hash", "start", "end", "run"])
 
 
 def _chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each marked chunk; of runs also the words around them, save where the next dropped run touches."""
+    names = ["own", "hash", "drop", "start", "end", "before", "chunk", "after"]
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    for batch in batches:
+        found = []
+        for own, text, marks in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist()):
+            marks.sort(key=lambda m: (m["run"], m["start"]))
+            starts, ends = _words(text) if marks[-1]["run"] else (None, None)
+            dropped = [m for m in marks if m["run"] and m["drop"]]
+            open_left = {b["start"] for a, b in zip([None, *dropped], dropped) if a is None or a["end"] + 1 < b["start"]}
+            open_right = {a["start"] for a, b in zip(dropped, [*dropped[1:], None]) if b is None or a["end"] + 1 < b["start"]}
+            for m in marks:
+                start, end, low, high = m["start"], m["end"], m["start"], m["end"]
+                if m["run"]:
+                    first = int(np.searchsorted(starts, start))
+                    if not m["drop"] or start in open_left:
+                        low = int(starts[max(0, first - PASSAGE + RUN)])
+                    if not m["drop"] or start in open_right:
+                        high = int(ends[min(len(ends), first + PASSAGE) - 1])
+                found.append((own, m["hash"], m["drop"], start, end, text[low:start], text[start:end].strip(), text[end:high]))
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found) if found else [()] * len(names), kinds)], names)
+
+
+def _shared(ours: list[bytes], theirs: list[bytes]) -> int:
+    """Bytes of the words that two lists begin with."""
+    total = 0
+    for a, b in zip(ours, theirs):
+        if a != b:
+            break
+        total += len(a)
+    return total
+
+
+def _common_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans that a document shares with the kept copy. Chunks with equal hashes but different bytes are left alone."""
     for batch in batches:
-        found = [(m["hash"], text[m["start"]:m["end"]].strip())
-                 for text, marks in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist()) for m in marks]
-        yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in found], pa.int64()), pa.array([t for _, t in found], pa.binary())],
-                                         ["hash", "chunk"])
+        found = []
+        for own, start, end, before, chunk, after, kept in zip(*(c.to_pylist() for c in batch.columns)):
+            if chunk == kept["chunk"]:
+                start -= before and _shared(_BEFORE.findall(before)[::-1], _BEFORE.findall(kept["before"])[::-1]) or 0
+                end += after and _shared(_AFTER.findall(after), _AFTER.findall(kept["after"])) or 0
+                found.append((own, start, end))
+        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))],
+                                         ["own", "start", "end"])
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -109,34 +187,36 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     own = F.xxhash64("doc_id", "text")
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1))
     chunks = docs.select(own.alias("own"), rank.alias("rank"), "text").mapInArrow(
-        _find_chunks, "own bigint, rank bigint, hash bigint, start int, end int")
+        _find_chunks, "own bigint, rank bigint, hash bigint, start int, end int, run boolean")
     chunks = stored(chunks, "line-chunks")
     repeated = (chunks.groupBy("hash").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
                 .where("first < last").select("hash", "first"))
     marks = (chunks.join(stored(repeated, "line-repeats"), "hash")
-             .groupBy("own").agg(F.collect_set(F.struct("start", "end", "hash", (F.col("rank") > F.col("first")).alias("drop"))).alias("marks")))
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), own.alias("key"))
-    marked = stored(whole.join(marks, F.col("key") == F.col("own"), "left").select("doc", "marks"), "line-documents")
+             .groupBy("own").agg(F.collect_set(F.struct("start", "end", "hash", "run", (F.col("rank") > F.col("first")).alias("drop"))).alias("marks")))
 
-    # Chunks with equal hashes but different bytes are left alone. Fewer than one in 10^9 chunks can meet that by chance.
-    texts = marked.where("marks is not null").select("doc.text", "marks").mapInArrow(_chunk_texts, "hash bigint, chunk binary")
-    differ = texts.groupBy("hash").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")).where("low <> high")
-    unequal = frozenset(row.hash for row in differ.select("hash").toLocalIterator())
+    texts = docs.select(own.alias("own"), "text").join(marks, "own").select("own", "text", "marks").mapInArrow(
+        _chunk_texts, "own bigint, hash bigint, drop boolean, start int, end int, before binary, chunk binary, after binary")
+    texts = stored(texts, "line-texts")
+    kept = texts.where("not drop").groupBy("hash").agg(F.min(F.struct("before", "chunk", "after")).alias("kept"))
+    spans = (texts.where("drop").join(kept, "hash").select("own", "start", "end", "before", "chunk", "after", "kept")
+             .mapInArrow(_common_spans, "own bigint, start int, end int")
+             .groupBy("own").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     @arrow_udf("text string, removed int")
-    def remove(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        kept, removed = [], []
-        for text, own in zip(as_bytes(texts), marks.to_pylist()):
-            drop = sorted((m["start"], m["end"]) for m in own or () if m["drop"] and m["hash"] not in unequal)
-            if drop:
-                edges = [0, *(edge for span in drop for edge in span), len(text)]
-                text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            kept.append(text)
-            removed.append(len(drop))
-        new = pa.array(kept, pa.binary()).cast(pa.string())
+    def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        left, removed = [], []
+        for text, own in zip(as_bytes(texts), spans.to_pylist()):
+            parts, at = [], 0
+            for start, end in sorted((s["start"], s["end"]) for s in own or ()):
+                parts.append(text[at:start])
+                at = max(at, end)
+            left.append(b"".join([*parts, text[at:]]))
+            removed.append(len(own or ()))
+        new = pa.array(left, pa.binary()).cast(pa.string())
         return pa.StructArray.from_arrays([new, pa.array(removed, pa.int32())], ["text", "removed"])
 
-    found = marked.select("doc", remove("doc.text", "marks").alias("new"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), own.alias("key"))
+    found = whole.join(stored(spans, "line-spans"), F.col("key") == F.col("own"), "left").select("doc", remove("doc.text", "spans").alias("new"))
     text = F.when(F.col("doc.text").isNotNull(), F.col("new.text")).alias("text")
     return found.select(F.struct(*(text if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns)).alias("doc"),
                         F.col("new.removed").alias("removed_chunks"))
