@@ -84,13 +84,13 @@ def template(tokens: list[str], folded: bool = False) -> np.ndarray:
     return np.fromiter(map((_folded_templates if folded else _templates).__getitem__, tokens), np.uint64, len(tokens))
 
 
-def windows(codes: np.ndarray) -> np.ndarray:
-    """Hash of each run of ``WINDOW`` codes."""
-    count = max(0, len(codes) - WINDOW + 1)
+def windows(codes: np.ndarray, width: int = WINDOW) -> np.ndarray:
+    """Hash of each run of ``width`` codes, at most ``WINDOW``."""
+    count = max(0, len(codes) - width + 1)
     mixed = codes * _STEPS[0]
     mixed ^= mixed >> np.uint64(29)
     found = np.zeros(count, np.uint64)
-    for i in range(WINDOW):
+    for i in range(width):
         found += mixed[i:i + count] * _STEPS[i]
     return found ^ (found >> np.uint64(32))
 
@@ -110,7 +110,7 @@ class BenchmarkIndex:
 
 
 def build_index(ids: list[int], texts: list[str], folded: bool) -> BenchmarkIndex:
-    """Index of the given items; an item of fewer than ``WINDOW`` tokens has no window."""
+    """Index of the given items; an item of fewer than ``WINDOW`` tokens has no window and is searched as a whole."""
     tokens = [_TOKENS.findall(t) for t in texts]
     found = [np.unique(windows(template(t, folded)), return_index=True) for t in tokens]
     hashes = np.concatenate([h for h, _ in found] or [np.zeros(0, np.uint64)])
@@ -171,6 +171,25 @@ def _search(tokens: list[list[str]], index: BenchmarkIndex, min_overlap: float)
             yield t, i, share, fit, changed
 
 
+def _search_short(tokens: list[list[str]], index: BenchmarkIndex) -> Iterator[tuple[int, int, float, float, int]]:
+    """Items of fewer than ``WINDOW`` tokens, which must stand in a text as they are, save for letter case."""
+    short = defaultdict(lambda: defaultdict(list))
+    for i, item in enumerate(index.tokens):
+        if 0 < len(item) < WINDOW:
+            short[len(item)][int(windows(template(item, True), len(item))[0])].append((i, [w.casefold() for w in item]))
+    if not short:
+        return
+    ends = np.cumsum([len(t) for t in tokens])
+    codes = np.concatenate([template(t, True) for t in tokens])
+    for width, items in short.items():
+        found = windows(codes, width)
+        at = np.flatnonzero(np.isin(found, np.array(list(items), np.uint64)))
+        for place, t in zip(at.tolist(), np.searchsorted(ends, at, side="right").tolist()):
+            first = place - int(ends[t]) + len(tokens[t])
+            words = [w.casefold() for w in tokens[t][first:first + width]]
+            yield from ((t, i, 1.0, 1.0, 0) for i, item in items[int(found[place])] if words == item)
+
+
 def find_items(texts: list[str], indexes: list[BenchmarkIndex], min_overlap: float = MIN_OVERLAP) -> list[tuple[int, int, float, float, int]]:
     """Items in texts: number of the text, item id, overlap, consistency and changed values, by the first index that finds the item."""
     out = []
@@ -180,6 +199,8 @@ def find_items(texts: list[str], indexes: list[BenchmarkIndex], min_overlap: flo
         for index in indexes:
             for t, i, *values in _search(tokens, index, min_overlap):
                 found.setdefault((t, i), tuple(values))
+        for t, i, *values in _search_short(tokens, indexes[0]):
+            found.setdefault((t, i), tuple(values))
         out += [(start + t, indexes[0].ids[i], *values) for (t, i), values in found.items()]
     return out
 
@@ -206,7 +227,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, min_overlap: float
     Returns ``doc_id, item_id, overlap, consistency, changed_values``: the share of the item's
     windows in the document, the share of placeholder tokens with consistent values, and
     how many of the item's numbers, names and units the document has replaced (0: a plain
-    copy). Null and empty texts match nothing, nor do items of fewer than five tokens.
+    copy). Items of fewer than five tokens are found as plain copies only. Null and empty texts match nothing.
     Repeated documents each get their rows, repeated items one.
     """
     bounded_batches(docs.sparkSession)
