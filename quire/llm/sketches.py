@@ -151,7 +151,7 @@ def compare_versions(table: DataFrame, text: str, versions: list[str]) -> DataFr
     A paragraph is a line, or a sentence of one. Returns the other columns of ``table``, ``fingerprint``, and in place of each version a
     struct of its ``fingerprint``, the ``likeness`` (share of the bytes of both texts that lies in paragraphs
     of both, from 0 to 1), and the hashes of the ``removed`` and ``added`` paragraphs. Null texts are empty, and
-    two empty texts are alike. The order of paragraphs does not count, but how often each occurs does.
+    two empty texts are alike. A zero byte also ends a paragraph and has no weight. The order of paragraphs does not count, but how often each occurs does.
     """
     bounded_batches(table.sparkSession)
     others = [c for c in table.columns if c not in (text, *versions)]
