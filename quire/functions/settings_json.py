@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quire.functions.json_text import whole_json
+
 # Documented defaults of the settings documents.
 PAGE_DEFAULTS = {
     "pageSize": "letter", "orientation": "portrait",
@@ -32,9 +34,7 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 def parse(doc: Column) -> Column:
     """A settings document as a variant; null when null, unparsable or followed by other text."""
-    listed = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    return F.try_variant_get(whole_json(doc), "$[0]", "variant")
 
 
 def typed(doc: Column, path: str, default: object) -> Column:

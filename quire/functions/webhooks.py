@@ -15,6 +15,8 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quire.functions.json_text import whole_json
+
 #: Largest accepted gap between the signed timestamp and the receipt time.
 TOLERANCE_SECONDS = 300
 
@@ -87,18 +89,14 @@ def verify_outcome(method: Column, signature: Column, body: Column, received_at:
 
 
 def parse_body(body: Column) -> Column:
-    """The body parsed into ``EVENT_BODY_DDL`` (partial results on bad fields).
-
-    Null if anything but white space follows the JSON object: as the only element
-    of an array, the body must be read to its end.
-    """
-    only = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{EVENT_BODY_DDL}>>")
-    return F.when(F.size(only) == 1, F.get(only, F.lit(0)))
+    """The body parsed into ``EVENT_BODY_DDL`` (partial results on bad fields); see ``body_is_event``."""
+    return F.from_json(body, f"struct<{EVENT_BODY_DDL}>")
 
 
-def body_is_event(parsed: Column) -> Column:
-    """True when the body is a JSON object whose ``type`` is a JSON string."""
-    return F.coalesce(F.schema_of_variant(parsed["type"]) == F.lit("STRING"), F.lit(False))
+def body_is_event(body: Column, parsed: Column) -> Column:
+    """True when the body is a JSON object, with nothing after it, whose ``type`` is a JSON string."""
+    text_type = F.schema_of_variant(parsed["type"]) == F.lit("STRING")
+    return F.coalesce(text_type & whole_json(body).isNotNull(), F.lit(False))
 
 
 def event_type(parsed: Column) -> Column:

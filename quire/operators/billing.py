@@ -54,8 +54,8 @@ def verify_deliveries(raw: DataFrame, secret: str) -> DataFrame:
 
 def decode_events(raw: DataFrame) -> DataFrame:
     """One typed row per delivery whose body is a JSON object with a string type."""
-    parsed = raw.select("seq", "received_at", wh.parse_body(F.col("body")).alias("_p"))
-    return deliveries(parsed.where(wh.body_is_event(F.col("_p")))
+    parsed = raw.select("seq", "received_at", "body", wh.parse_body(F.col("body")).alias("_p"))
+    return deliveries(parsed.where(wh.body_is_event(F.col("body"), F.col("_p")))
                       .select("seq", "received_at", *wh.decoded_columns(F.col("_p"))))
 
 
@@ -448,9 +448,9 @@ def classify_deliveries(raw: DataFrame, secret: str) -> DataFrame:
     bad_body; null when the delivery is applied) and the decoded fields.
     """
     outcome = wh.verify_outcome(F.col("method"), F.col("signature"), F.col("body"), F.col("received_at"), secret)
-    checked = raw.select("seq", "event_id", "received_at", outcome.alias("outcome"), wh.parse_body(F.col("body")).alias("_p"))
+    checked = raw.select("seq", "event_id", "received_at", "body", outcome.alias("outcome"), wh.parse_body(F.col("body")).alias("_p"))
     problem = (F.when(F.col("outcome") != "accepted", F.col("outcome"))
-               .when(~wh.body_is_event(F.col("_p")), F.lit("bad_body")))
+               .when(~wh.body_is_event(F.col("body"), F.col("_p")), F.lit("bad_body")))
     return deliveries(checked.select("seq", "event_id", "received_at", problem.alias("problem"), *wh.decoded_columns(F.col("_p"))))
 
 
@@ -525,3 +525,14 @@ def tier_transitions_by_month(accounts: DataFrame, events: DataFrame, subscripti
                .agg(F.count(F.lit(1)).alias("n")).join(alike.select("user_id", "holders"), "user_id"))
     return (per_set.groupBy("month", "old_tier", "new_tier")
             .agg(F.sum("holders").alias("accounts"), F.sum(F.col("holders") * F.col("n")).alias("changes")))
+
+
+def first_upgrades(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
+    """The event that first raised each account to publisher from another tier: (user_id, publisher_seq, publisher_at)."""
+    alike = alike_accounts(accounts)
+    touched = matched_patches(alike, events.where(F.col("event_type").isin(*TIER_EVENTS)), subscriptions, prices)
+    first = (tier_changes_matched(alike, touched).where(F.col("new_tier") == "publisher")
+             .groupBy("user_id").agg(F.min("seq").alias("seq")).join(events.select("seq", "received_at"), "seq"))
+    sets = alike.join(first, "user_id").select("seq", "received_at", *[F.col(c).alias(f"_{c}") for c in ("email", "stripe_customer_id", "tier")])
+    same = [accounts[c].eqNullSafe(sets[f"_{c}"]) for c in ("email", "stripe_customer_id", "tier")]
+    return accounts.join(sets, same).select("user_id", F.col("seq").alias("publisher_seq"), F.col("received_at").alias("publisher_at"))

@@ -6,9 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from quire.sources.tables import DEFAULTS
+from quire.sources.tables import DEFAULTS, read_if_stored
 
 STORED_USAGE_DDL = "id string, user_id string, action string, created_at timestamp, month date"
 
@@ -29,10 +28,7 @@ def clean_usage(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def read_stored_usage(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored month-partitioned usage table at ``path``, or None if none exists yet."""
-    try:
-        return spark.read.schema(STORED_USAGE_DDL).parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_stored(spark, path, STORED_USAGE_DDL)
 
 
 def append_usage(rows: DataFrame, path: str, as_of: dt.datetime) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -86,6 +87,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was stored there yet. Any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def conform(df: DataFrame, table: str, fill_nulls: tuple[str, ...] = ()) -> DataFrame:
     """Give ``df`` exactly the declared columns of ``table``, in order and typed.
 

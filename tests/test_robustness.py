@@ -63,10 +63,11 @@ def test_billing_streams_do_not_depend_on_file_order(spark, sf001):
 
 def test_json_followed_by_text_is_rejected(spark):
     # Deliberately corrupted documents, made up for the test.
-    docs = spark.createDataFrame([('{"type": "x"}',), ('{"type": "x"} trailing',), ('{"type": "x"}, {}',), ("",), (None,)], "doc string")
-    got = docs.select(F.coalesce(webhooks.body_is_event(webhooks.parse_body(F.col("doc"))), F.lit(False)),
+    docs = spark.createDataFrame([('{"type": "x"}',), ('{"type": "x"} trailing',), ('{"type": "x"}, {}',), ('{"type": "x"}] trailing',),
+                                  ('{"type": "x"}} trailing',), ('{"type": "x"}, 1] {',), ("",), (None,)], "doc string")
+    got = docs.select(webhooks.body_is_event(F.col("doc"), webhooks.parse_body(F.col("doc"))),
                       settings_json.typed(settings_json.parse(F.col("doc")), "type", "none")).collect()
-    assert [tuple(r) for r in got] == [(True, "x")] + [(False, "none")] * 4
+    assert [tuple(r) for r in got] == [(True, "x")] + [(False, "none")] * 7
 
 
 def test_white_space_before_a_word_is_counted_fast(spark):
