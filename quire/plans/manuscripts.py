@@ -75,15 +75,18 @@ def manuscript_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ms.structure_counts(docs)
 
 
+def render_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every manuscript into an HTML book; writes and returns the books."""
+    return write_table(ms.render_books(Tables(spark, data_dir).builds), "books")
+
+
 def refresh_build_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute word counts and write the build table with them; report old and new values."""
     builds = Tables(spark, data_dir).builds
-    counted = builds.withColumn("_new", word_count(F.col("content")))
-    report = counted.select(F.col("id").alias("build_id"), F.col("_new").alias("word_count"),
-                            F.col("word_count").alias("stored_word_count"),
-                            (~F.col("_new").eqNullSafe(F.col("word_count"))).alias("changed"))
-    write_table(counted.withColumn("word_count", F.col("_new")).drop("_new"), "builds")
-    return report
+    counted = write_table(builds.withColumn("word_count", word_count(F.col("content"))), "builds").select("id", "word_count")
+    stored = builds.select("id", F.col("word_count").alias("stored_word_count"))
+    return counted.join(stored, "id").select(F.col("id").alias("build_id"), "word_count", "stored_word_count",
+                                             (~F.col("word_count").eqNullSafe(F.col("stored_word_count"))).alias("changed"))
 
 
 def replace_span(spark: SparkSession, data_dir: str) -> DataFrame:

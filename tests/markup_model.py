@@ -209,3 +209,60 @@ def outline(content):
             sum(1 for x in ls if x.strip(SPACE_TAB)[:1] == "|" and x.strip(SPACE_TAB)[-1:] == "|"),
             sum(1 for x in ls if x.strip(SPACE_TAB) == "---"), sum(1 for x in ls if x.strip(SPACE_TAB) == "***"),
             len(ls))
+
+
+def inline(text):
+    """Inline markup as HTML; finished code and link targets are kept aside under numbers."""
+    aside = []
+
+    def keep(html):
+        aside.append(html)
+        return f"\0{len(aside) - 1}\0"
+
+    text = text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
+    text = re.sub(r"`([^`]+)`", lambda m: keep(f"<code>{m[1]}</code>"), text)
+    text = LINK.sub(lambda m: keep(f'<a href="{m[2]}">') + m[1] + "</a>", text)
+    for pattern, tag in ((r"\*\*([^*]+)\*\*", "strong"), (r"__([^_]+)__", "u"), (r"\*([^*]+)\*", "em")):
+        text = re.sub(pattern, rf"<{tag}>\1</{tag}>", text)
+    while "\0" in text:
+        text = re.sub("\0(\\d+)\0", lambda m: aside[int(m[1])], text)
+    return text
+
+
+def book(content):
+    """The HTML of a manuscript, one line after the other."""
+    out, group = [], None
+    tags = {"- ": "ul", "> ": "blockquote", "|": "table", "": "p"}
+
+    def close():
+        nonlocal group
+        if group is not None:
+            kind, rows = group
+            if kind == "- ":
+                body = "".join(f"<li>{inline(r[2:])}</li>" for r in rows)
+            elif kind == "|":
+                rows = rows[:1] + [r for r in rows[1:2] if r.strip("|-: ")] + rows[2:]
+                body = "".join("<tr>" + "".join(f"<td>{inline(c)}</td>" for c in r.split("|")[1:-1]) + "</tr>" for r in rows)
+            else:
+                body = " ".join(inline(r[len(kind):]) for r in rows)
+            out.append(f"<{tags[kind]}>{body}</{tags[kind]}>")
+        group = None
+
+    for line in lines(content):
+        t = line.strip(SPACE_TAB)
+        heading = re.match(r"(#{1,3}) ", line)
+        if t in ("", "---", "***") or heading:
+            close()
+            if heading and t not in ("---", "***"):
+                n = len(heading[1])
+                out.append(f"<h{n}>{inline(t[n + 1:])}</h{n}>")
+            else:
+                out.append({"": "", "---": "<hr>", "***": '<hr class="divider">'}[t])
+            continue
+        kind = line[:2] if line[:2] in ("- ", "> ") else "|" if t[0] == t[-1] == "|" else ""
+        if group is None or group[0] != kind:
+            close()
+            group = (kind, [])
+        group[1].append(t)
+    close()
+    return "".join(out)

@@ -149,3 +149,19 @@ def test_order_of_lines_needs_no_shuffle(spark):
         _same(found, [(str(i), *row) for i, text in enumerate(texts) if text for row in expected(text)])
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning" not in plan.split("== Initial Plan ==")[0]
+
+
+def test_render_books(spark, corpus):
+    data_dir, docs = corpus
+    _same(plans.render_books(spark, data_dir), [(i, mm.book(c)) for i, c in _filled(docs)])
+
+
+def test_markup_next_to_code_and_links(spark):
+    texts = ["**a*b**", "[a [b](u) `x*y` *z*", "``a` b`", "|", "||", "|a|\n|-|\n|-|", "> q\n> r\ntext\n more\n\n- a\n  - b", '&<">*`<1>`*', "[x](`)`)",
+             "*a [b*](u_v_w) __c__", "#\n# \n## T ", "- ", "> ", "***\n* **x** *", "a\r\nb\r\n---\t", "[`c]d`](u*v) *e*", "**__x__**", "\x011 `\x01*` *\x010*", " \t"]
+    builds = spark.createDataFrame(list(enumerate(texts)), "id int, content string")
+    assert {r.build_id: r.html for r in ms.render_books(builds).collect()} == {i: mm.book(t) for i, t in enumerate(texts)}
+    _same(ms.extract_spans(builds).select("build_id", "line_no", "kind", "text"),
+          [(i, no, *s) for i, t in enumerate(texts) for no, line in enumerate(mm.lines(t), 1) for s in mm.spans(line)])
+    _same(ms.extract_links(builds).select("build_id", "line_no", "label", "url"),
+          [(i, no, *s) for i, t in enumerate(texts) for no, line in enumerate(mm.lines(t), 1) for s in mm.links(line)])
