@@ -536,3 +536,47 @@ def first_upgrades(accounts: DataFrame, events: DataFrame, subscriptions: DataFr
     sets = alike.join(first, "user_id").select("seq", "received_at", *[F.col(c).alias(f"_{c}") for c in ("email", "stripe_customer_id", "tier")])
     same = [accounts[c].eqNullSafe(sets[f"_{c}"]) for c in ("email", "stripe_customer_id", "tier")]
     return accounts.join(sets, same).select("user_id", F.col("seq").alias("publisher_seq"), F.col("received_at").alias("publisher_at"))
+
+
+#: Events that end a failed payment, and what became of it.
+PAYMENT_ENDINGS = {"invoice.payment_succeeded": "recovered", "customer.subscription.deleted": "canceled"}
+
+
+def payment_recovery(events: DataFrame) -> DataFrame:
+    """How each failed payment ended: (event_id, customer, failed_at, outcome, resolved_at).
+
+    It ends with the customer's next successful payment ('recovered') or cancellation ('canceled') and is 'open'
+    until then. Each event counts at its first delivery. Events are searched backwards in chunks of the log, so a
+    customer with very many of them is split among tasks.
+    """
+    once = events.groupBy("event_id").agg(F.min_by(F.struct("seq", "received_at", "event_type", "customer"), "seq").alias("e")).select("event_id", "e.*")
+    failed = F.col("event_type") == "invoice.payment_failed"
+    outcome = F.lit(None)
+    for kind, name in PAYMENT_ENDINGS.items():
+        outcome = F.when(F.col("event_type") == kind, name).otherwise(outcome)
+    story = (once.where(wh.nonempty(F.col("customer")) & F.col("event_type").isin("invoice.payment_failed", *PAYMENT_ENDINGS))
+             .withColumn("ending", F.when(~failed, F.struct(outcome.alias("outcome"), F.col("received_at").alias("at"))))
+             .withColumn("back", -F.col("seq")))
+    return (carry_forward(story, "customer", "back", ["ending"], suffix="_next").where(failed)
+            .select("event_id", "customer", F.col("received_at").alias("failed_at"),
+                    F.coalesce("ending_next.outcome", F.lit("open")).alias("outcome"), F.col("ending_next.at").alias("resolved_at")))
+
+
+def tier_periods(accounts: DataFrame, events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """When billing events gave accounts which tier, by the time the events were received.
+
+    At any time the received event with the highest seq counts, so a late delivery of an old event changes nothing. Accounts
+    with the same e-mail, customer id and tier share their periods. Returns ``(holder, since, until, tier)``,
+    ``until`` being null for the last period, and ``(user_id, holder)`` for the accounts with periods.
+    """
+    alike = alike_accounts(accounts)
+    touched = matched_patches(alike, events.where(F.col("event_type").isin(*TIER_EVENTS)), subscriptions, prices).where("w_tier IS NOT NULL")
+    at_once = touched.groupBy(F.col("user_id").alias("holder"), F.col("received_at").alias("since")).agg(
+        F.max(F.struct("seq", F.col("w_tier.v").alias("tier"))).alias("last"))
+    periods = at_once.select("holder", "since", F.expr("lead(since) OVER (PARTITION BY holder ORDER BY since)").alias("until"),
+                             F.expr("max(last) OVER (PARTITION BY holder ORDER BY since)")["tier"].alias("tier"))
+    sets = alike.join(periods.select(F.col("holder").alias("user_id")).distinct(), "user_id", "left_semi")
+    sets = sets.select(F.col("user_id").alias("holder"), *[F.col(c).alias(f"_{c}") for c in ("email", "stripe_customer_id", "tier")])
+    reachable = accounts.where("email IS NOT NULL OR stripe_customer_id IS NOT NULL")
+    same = [reachable[c].eqNullSafe(sets[f"_{c}"]) for c in ("email", "stripe_customer_id", "tier")]
+    return periods, reachable.join(sets, same).select("user_id", "holder")

@@ -142,3 +142,29 @@ def row_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame])
     return union.groupBy("table_name").agg(
         F.sum(F.when(F.col("side") == "before", F.col("n"))).cast("long").alias("rows_before"),
         F.sum(F.when(F.col("side") == "after", F.col("n"))).cast("long").alias("rows_after"))
+
+
+#: Built-in style presets: name, category, page size, body font, body size, line height.
+PRESETS = [
+    ("Classic Novel", "fiction", "sixbynine", "garamond", 11.0, 1.6),
+    ("Modern Textbook", "textbook", "a4", "inter", 10.5, 1.55),
+    ("Business Report", "report", "letter", "sourcesans", 11.0, 1.5),
+    ("Poetry Collection", "fiction", "a5", "playfair", 11.0, 1.8),
+    ("Technical Manual", "nonfiction", "a4", "baskerville", 10.0, 1.45),
+]
+_PRESET = "name string, category string, page_size string, body_font string, body_size double, line_height double"
+
+
+def missing_presets(templates: DataFrame) -> DataFrame:
+    """The built-in presets whose exact name no system template has."""
+    names = templates.where("is_system").select("name")
+    return templates.sparkSession.createDataFrame(PRESETS, _PRESET).join(names, "name", "left_anti")
+
+
+def preset_templates(presets: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Template rows without owner for presets, with their settings documents. Ids follow from names, so reruns agree."""
+    body = F.struct(F.col("body_font").alias("font"), F.col("body_size").alias("size"), F.col("line_height").alias("lineHeight"))
+    rows = presets.select(F.sha2(F.concat(F.lit("preset:"), "name"), 256).substr(1, 32).alias("id"), "name", "category", F.lit(True).alias("is_system"),
+                          F.to_json(F.struct(F.col("page_size").alias("pageSize"))).alias("page_settings"),
+                          F.to_json(F.struct(body.alias("body"))).alias("typography"), F.lit(as_of).alias("created_at"), F.lit(as_of).alias("updated_at"))
+    return conform(rows, "templates")

@@ -171,3 +171,19 @@ def usage_action_mix(accounts: DataFrame, usage: DataFrame) -> DataFrame:
     counts = rows.groupBy("month", "tier", "action").agg(F.count_distinct("id").alias("actions"))
     total = F.sum("actions").over(Window.partitionBy("month", "tier"))
     return counts.select("month", "tier", "action", "actions", (F.col("actions") / total).alias("share"))
+
+
+def signup_retention(accounts: DataFrame, usage: DataFrame) -> DataFrame:
+    """Share of each month's new accounts that are active in each month from then on, up to the last month with usage.
+
+    Returns (signup_month, months_since, accounts, active, share), months without activity included.
+    """
+    logged = usage.where(F.col("created_at").isNotNull()).select("user_id", F.trunc("created_at", "month").alias("month")).distinct()
+    joined = accounts.where(F.col("created_at").isNotNull()).select("user_id", F.trunc("created_at", "month").alias("signup_month"))
+    active = logged.join(joined, "user_id").where("month >= signup_month").groupBy("signup_month", "month").agg(F.count("*").alias("active"))
+    months = F.when(F.col("signup_month") <= F.col("latest"), F.expr("sequence(signup_month, latest, interval 1 month)"))
+    grid = (joined.groupBy("signup_month").agg(F.count("*").alias("accounts"))
+            .crossJoin(logged.agg(F.max("month").alias("latest"))).select("signup_month", "accounts", F.explode(months).alias("month")))
+    return (grid.join(active, ["signup_month", "month"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
+            .select("signup_month", F.months_between("month", "signup_month").cast("int").alias("months_since"), "accounts", "active",
+                    (F.col("active") / F.col("accounts")).alias("share")))

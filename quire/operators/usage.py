@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.joins import null_apart
+from quire.functions.tiers import EXPORT_CAPS
 from quire.sources.tables import DEFAULTS, read_if_stored
 
 STORED_USAGE_DDL = "id string, user_id string, action string, created_at timestamp, month date"
@@ -50,3 +52,26 @@ def append_usage(rows: DataFrame, path: str, as_of: dt.datetime) -> DataFrame:
         new = timed.join(again, "id", "left_anti")
     new.select("id", "user_id", "action", "created_at", "month").write.mode("append").partitionBy("month").parquet(path)
     return read_stored_usage(spark, path)
+
+
+def over_cap_actions(usage: DataFrame, accounts: DataFrame, periods: DataFrame, holders: DataFrame) -> DataFrame:
+    """Actions beyond the monthly cap of the tier their user had at that moment: (usage_id, user_id, created_at, tier, place).
+
+    ``place`` is the rank of the action in its user's UTC month. ``periods`` and ``holders`` are those of
+    ``billing.tier_periods``; outside of them the account's stored tier counts. Only actions beyond the lowest cap are joined.
+    """
+    caps = {tier: cap for tier, cap in EXPORT_CAPS.items() if cap >= 0}
+    logged = (usage.where("created_at IS NOT NULL").select(F.col("id").alias("usage_id"), "user_id", "created_at", F.trunc("created_at", "month").alias("month"))
+              .repartition("user_id", "month").dropDuplicates(["user_id", "month", "usage_id"])
+              .withColumn("place", F.expr("row_number() OVER (PARTITION BY user_id, month ORDER BY created_at, usage_id)"))
+              .where(F.col("place") > min(caps.values())))
+    owners = accounts.select("user_id", F.col("tier").alias("stored_tier")).join(holders, "user_id", "left")
+    owned = logged.join(owners, "user_id")
+    during = periods.select(F.col("holder").alias("_holder"), "since", "until", "tier")
+    found = owned.join(during, (null_apart(owned["holder"], owned["usage_id"]) == during["_holder"]) & (owned["created_at"] >= during["since"])
+                       & (during["until"].isNull() | (owned["created_at"] < during["until"])), "left")
+    tier = F.when(F.col("_holder").isNotNull(), F.col("tier")).otherwise(F.col("stored_tier"))
+    cap = F.lit(None)
+    for name, most in caps.items():
+        cap = F.when(F.col("tier") == name, most).otherwise(cap)
+    return found.select("usage_id", "user_id", "created_at", tier.alias("tier"), "place").where(F.col("place") > cap)

@@ -144,6 +144,11 @@ def checkout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion(t.checkout_requests, t.accounts, events, t.subscriptions)
 
 
+def payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each failed payment ended: recovered, canceled or still open."""
+    return bill.payment_recovery(bill.accepted_events(Tables(spark, data_dir).billing_events, signing_secret(spark)))
+
+
 SUBSCRIPTION_RECONCILIATION_SQL = """
 WITH r AS (
   SELECT a.user_id, a.stripe_subscription_id,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import integrity as integ
 from quire.operators import maintenance as mt
+from quire.operators import personal_data as personal
 from quire.plans.common import Tables, write_table
 from quire.session import as_of
 from quire.sources.tables import load_accounts as scan_accounts
@@ -59,6 +60,21 @@ def integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return integ.integrity_summary(tables)
 
 
+def install_presets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the built-in style presets that the template table lacks; writes the table and returns what was added."""
+    templates = Tables(spark, data_dir).templates
+    added = write_table(mt.missing_presets(templates), "added_presets")
+    write_table(templates.unionByName(mt.preset_templates(added, as_of(spark))), "templates")
+    return added
+
+
+def personal_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row about each user: writes the rows, grouped by user, and returns their (user_id, table_name, row_key)."""
+    t = Tables(spark, data_dir)
+    rows = personal.rows_about_users({name: getattr(t, name) for name in personal.TABLES})
+    return write_table(rows, "personal_data").select("user_id", "table_name", "row_key")
+
+
 LOAD_ACCOUNTS_SQL = """
 SELECT user_id, email, COALESCE(tier, 'free') AS tier, stripe_customer_id, stripe_subscription_id,
        subscription_status, current_period_end, is_admin, created_at, updated_at, first_name, last_name, phone
@@ -128,3 +144,23 @@ INTEGRITY_SUMMARY_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     + ["SELECT 'team_members', 'dangling_reference', COUNT(*) FROM team_members WHERE "
        "(user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM auth_users WHERE id IS NOT NULL)) OR "
        "(team_id IS NOT NULL AND team_id NOT IN (SELECT id FROM teams WHERE id IS NOT NULL))"]) + ") WHERE findings > 0"
+
+INSTALL_PRESETS_SQL = f"""
+SELECT * FROM (VALUES {", ".join(str(preset) for preset in mt.PRESETS)}) AS p (name, category, page_size, body_font, body_size, line_height)
+WHERE name NOT IN (SELECT name FROM templates WHERE is_system)
+"""
+
+_BY_ID = [("auth_users", "id", "id"), ("accounts", "user_id", "user_id"), ("builds", "id", "user_id"), ("templates", "id", "user_id"),
+          ("teams", "id", "owner_id"), ("usage_logs", "id", "user_id"), ("checkout_requests", "seq", "user_id"),
+          ("invite_requests", "seq", "caller_id"), ("write_requests", "seq", "caller_id")]
+PERSONAL_DATA_EXPORT_SQL = """
+WITH holders AS (SELECT user_id, stripe_customer_id AS customer FROM accounts
+                 WHERE stripe_customer_id <> '' AND user_id IN (SELECT id FROM auth_users)),
+bodies AS (SELECT seq, CASE WHEN json_valid(body) THEN body END AS body FROM billing_events),
+named AS (SELECT seq, UNNEST([body ->> '$.data.object.customer', body ->> '$.data.object.id']) AS customer FROM bodies)
+""" + " UNION ".join(
+    [f"SELECT u.id AS user_id, '{table}' AS table_name, CAST(t.{key} AS VARCHAR) AS row_key FROM {table} t JOIN auth_users u ON t.{owner} = u.id" for table, key, owner in _BY_ID]
+    + [f"SELECT u.id, '{table}', CAST(t.{key} AS VARCHAR) FROM {table} t JOIN auth_users u ON t.email = u.email AND u.email <> ''"
+       for table, key in (("team_members", "id"), ("invite_requests", "seq"))]
+    + ["SELECT h.user_id, 'subscriptions', s.id FROM subscriptions s JOIN holders h USING (customer)",
+       "SELECT h.user_id, 'billing_events', CAST(n.seq AS VARCHAR) FROM named n JOIN holders h USING (customer)"])

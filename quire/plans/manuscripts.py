@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.markup import word_count
+from quire.operators import covers as cv
 from quire.operators import manuscripts as ms
 from quire.operators import settings as st
 from quire.plans.common import Tables, write_table
@@ -80,6 +81,19 @@ def render_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(ms.render_books(Tables(spark, data_dir).builds), "books")
 
 
+def offload_covers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move cover images out of the build table: (build_id, side, media_type, size, sha256) for each cover.
+
+    Writes each distinct image once, by its hash; the build table with hashes in place of readable covers; and unreadable covers as they are.
+    """
+    builds = Tables(spark, data_dir).builds
+    covers = cv.covers_of(builds).withColumn("sha256", F.sha2("image", 256))
+    write_table(covers.where("image IS NOT NULL").select("sha256", "image").dropDuplicates(["sha256"]), "cover_images")
+    write_table(covers.where("image IS NULL").select("build_id", "side", "cover"), "cover_quarantine")
+    write_table(cv.with_cover_hashes(builds), "builds")
+    return write_table(covers.select("build_id", "side", "media_type", F.octet_length("image").cast("bigint").alias("size"), "sha256"), "covers")
+
+
 def refresh_build_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute word counts and write the build table with them; report old and new values."""
     builds = Tables(spark, data_dir).builds

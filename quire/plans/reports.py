@@ -64,6 +64,12 @@ def expired_paid_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.expired_paid_accounts(Tables(spark, data_dir).accounts, as_of(spark))
 
 
+def signup_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new accounts that still log actions in each later month."""
+    t = Tables(spark, data_dir)
+    return rep.signup_retention(t.accounts, t.usage_logs)
+
+
 def shared_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail addresses held by several accounts, with the case/space-folded count."""
     return rep.shared_email_accounts(Tables(spark, data_dir).accounts)
@@ -220,3 +226,12 @@ WITH c AS (
   WHERE u.created_at IS NOT NULL GROUP BY 1, 2, 3)
 SELECT month, tier, action, actions, actions / SUM(actions) OVER (PARTITION BY month, tier) AS share FROM c
 """
+
+SIGNUP_RETENTION_SQL = """
+WITH joined AS (SELECT user_id, date_trunc('month', created_at)::DATE AS signup_month FROM accounts WHERE created_at IS NOT NULL),
+cohorts AS (SELECT signup_month, COUNT(*) AS accounts FROM joined GROUP BY 1),
+logged AS (SELECT DISTINCT user_id, date_trunc('month', created_at)::DATE AS month FROM usage_logs WHERE created_at IS NOT NULL),
+grid AS (SELECT signup_month, accounts, UNNEST(generate_series(signup_month::TIMESTAMP, (SELECT MAX(month)::TIMESTAMP FROM logged), INTERVAL 1 MONTH))::DATE AS month FROM cohorts)
+SELECT signup_month, CAST(date_diff('month', signup_month, month) AS INTEGER) AS months_since, accounts, n AS active, n / accounts AS share
+FROM (SELECT g.*, (SELECT COUNT(*) FROM logged l JOIN joined j USING (user_id) WHERE j.signup_month = g.signup_month AND l.month = g.month) AS n FROM grid g)
+"""

@@ -31,6 +31,14 @@ def invite_outcomes_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.invite_outcomes_by_team(ops.admit_invites(t.invite_requests, t.teams, t.team_members))
 
 
+def link_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in the user id of memberships whose e-mail names exactly one identity; writes the member table and returns the links."""
+    t = Tables(spark, data_dir)
+    links = write_table(ops.links_for_members(t.team_members, t.auth_users, t.teams, t.accounts), "member_links")
+    write_table(ops.with_links(t.team_members, links), "team_members")
+    return links
+
+
 def plan_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkout session each request would open, or its rejection code."""
     t = Tables(spark, data_dir)
@@ -56,3 +64,13 @@ SELECT seq, CAST(status AS INTEGER) AS status, price_id,
        CASE WHEN status = 200 THEN cancel_url || '?checkout=canceled' END AS cancel_url
 FROM s
 """
+
+LINK_MEMBERS_SQL = """
+WITH known AS (SELECT email, MIN(id) AS user_id FROM auth_users WHERE email <> '' GROUP BY email HAVING COUNT(*) = 1),
+found AS (SELECT m.id AS member_id, m.team_id, k.user_id FROM team_members m JOIN known k USING (email) WHERE m.user_id IS NULL),
+paid AS (SELECT t.id FROM teams t JOIN accounts a ON a.user_id = t.owner_id WHERE a.tier = 'publisher'),
+before AS (SELECT user_id FROM accounts WHERE tier = 'publisher'
+           UNION SELECT user_id FROM team_members WHERE user_id IS NOT NULL AND team_id IN (SELECT id FROM paid))
+SELECT *, user_id NOT IN (SELECT user_id FROM before) AND user_id IN (SELECT user_id FROM found WHERE team_id IN (SELECT id FROM paid)) AS gains_publisher
+FROM found
+"""

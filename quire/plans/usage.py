@@ -1,4 +1,4 @@
-"""Usage ingest job."""
+"""Usage log jobs."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.operators.usage import append_usage
-from quire.plans.common import Tables
+from quire.operators import billing as bill
+from quire.operators import usage as ops
+from quire.plans.billing import signing_secret
+from quire.plans.common import Tables, write_table
 from quire.session import as_of, shared_dir
 
 
@@ -19,7 +21,15 @@ def usage_table_path(spark: SparkSession, data_dir: str) -> str:
 
 def append_usage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw usage log into the month-partitioned usage table; returns the stored table."""
-    return append_usage(Tables(spark, data_dir).usage_logs, usage_table_path(spark, data_dir), as_of(spark))
+    return ops.append_usage(Tables(spark, data_dir).usage_logs, usage_table_path(spark, data_dir), as_of(spark))
+
+
+def over_cap_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged action beyond the monthly cap of the plan its user had at that moment; writes and returns them."""
+    t = Tables(spark, data_dir)
+    events = write_table(bill.accepted_events(t.billing_events, signing_secret(spark)), "billing_accepted_events")
+    periods, holders = bill.tier_periods(t.accounts, events, t.subscriptions, t.prices)
+    return write_table(ops.over_cap_actions(t.usage_logs, t.accounts, write_table(periods, "tier_periods"), holders), "over_cap_actions")
 
 
 APPEND_USAGE_LOGS_SQL = """

@@ -55,8 +55,8 @@ def _ts(seconds):
     return None if seconds is None else dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
 
 
-def replay(accounts: list[dict], deliveries: list[dict], subscriptions: dict, prices: dict, secret: str, upgrades: dict | None = None) -> dict:
-    """Accounts after all deliveries; ``upgrades`` gets the delivery that first made each a publisher."""
+def replay(accounts: list[dict], deliveries: list[dict], subscriptions: dict, prices: dict, secret: str, upgrades: dict | None = None, tiers: list | None = None) -> dict:
+    """Accounts after all deliveries; ``upgrades`` gets the delivery that first made each a publisher, ``tiers`` each tier given."""
     state = {a["user_id"]: dict(a) for a in accounts}
     seen = set()
     for row in sorted(deliveries, key=lambda r: r["seq"]):
@@ -113,6 +113,8 @@ def replay(accounts: list[dict], deliveries: list[dict], subscriptions: dict, pr
             if a["stripe_customer_id"] is not None and a["stripe_customer_id"] == customer:
                 if upgrades is not None and patch.get("tier") == "publisher" != a["tier"]:
                     upgrades.setdefault(a["user_id"], (row["seq"], when))
+                if tiers is not None and "tier" in patch:
+                    tiers.append((a["user_id"], row["seq"], when, patch["tier"]))
                 a.update(patch)
                 a["updated_at"] = when
     return state

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("auth_users", "accounts", "builds", "templates", "teams", "team_members", "usage_logs",
-          "billing_events", "subscriptions", "prices", "checkout_requests", "invite_requests")
+          "billing_events", "subscriptions", "prices", "checkout_requests", "invite_requests", "write_requests")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

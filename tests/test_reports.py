@@ -22,6 +22,7 @@ from tests.oracle import assert_same, duck_rows
     (plans.team_inheritance_report, plans.TEAM_INHERITANCE_REPORT_SQL),
     (plans.dormant_paid_accounts, plans.DORMANT_PAID_ACCOUNTS_SQL),
     (plans.usage_action_mix, plans.USAGE_ACTION_MIX_SQL),
+    (plans.signup_retention, plans.SIGNUP_RETENTION_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
