@@ -16,6 +16,7 @@ Elsewhere a chunk ends where a rolling hash over the hashes of the last two line
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
 
-from quire.llm.common import as_bytes, bounded_batches, read_table, stored
+from quire.llm.common import as_bytes, blocks, bounded_batches, read_table, stored
 
 #: A chunk ends after one in so many pairs of lines.
 SPACING = 2
@@ -37,7 +38,9 @@ LONG_LINE, MIN_BYTES = 160, 40
 PASSAGE, RUN = 50, 26
 _ENDS = re.compile(rb"\n|[.!?]+[ \t]+")
 _BEFORE, _AFTER = re.compile(rb"\S+\s+"), re.compile(rb"\s+\S+")
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX, _BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x100000001B3)
+#: Bytes of texts whose runs are chosen at once; a longer text is taken alone.
+RUN_BLOCK = 1 << 22
 
 
 def line_chunks(text: bytes) -> list[tuple[int, int]]:
@@ -90,42 +93,81 @@ def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
 
 
-def word_runs(text: bytes) -> list[tuple[int, int]]:
-    """Start and end byte of the chosen runs of ``RUN`` words: of all that begin in a passage's first words, the one with the least hash."""
-    words = text.split()
-    if len(words) < PASSAGE:
-        return []
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(np.fromiter(map(crc32, words), np.uint64, len(words)) * _MIX, out=sums[1:])
-    order = sums[RUN:] - sums[:-RUN]
-    least = (order ^ (order >> np.uint64(32))) * _MIX >> np.uint64(32) << np.uint64(32) | np.arange(len(order), dtype=np.uint64)
-    width, wanted = 1, PASSAGE - RUN + 1
-    while width < wanted:  # least of so many runs from each on, with its number in the lower half
-        step = min(width, wanted - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
-    chosen = (least[np.append(True, least[1:] != least[:-1])] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    starts, ends = _words(text)
-    return list(zip(starts[chosen].tolist(), ends[chosen + RUN - 1].tolist()))
+def _hashes_of_words(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and of each word with the white space after it."""
+    longest = int(np.diff(starts, append=len(codes)).max())
+    place = np.arange(starts[0], len(codes)) - starts.repeat(np.diff(starts, append=len(codes)))
+    values = np.cumprod(np.full(longest, _BASE))[place] * (codes[starts[0]:].astype(np.uint64) + np.uint64(1))
+    sums = np.add.reduceat(values, np.stack([starts, np.minimum(ends, len(codes) - 1)], axis=1).ravel() - starts[0])
+    return sums[::2], sums[::2] + sums[1::2]
+
+
+def word_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Row, start byte, end byte and hash of the chosen runs of ``RUN`` words: of all that begin in a passage's first words, the one with the least hash."""
+    found = [(np.zeros(0, np.int64),) * 4]
+    for first, last in blocks([len(t) for t in texts], RUN_BLOCK):
+        joined = b"\n".join(texts[first:last]) + b"\n"
+        codes = np.frombuffer(joined, np.uint8)
+        begins = np.cumsum([0] + [len(t) + 1 for t in texts[first:last]])
+        starts, ends = _words(joined)
+        if len(starts) < PASSAGE:
+            continue
+        rows = np.searchsorted(begins, starts, "right") - 1
+        words, spaced = _hashes_of_words(codes, starts, ends)
+        powers = np.cumprod(np.full(len(starts), _MIX))
+        sums = np.zeros(len(starts) + 1, np.uint64)
+        np.cumsum(spaced * powers, out=sums[1:])
+        order = (sums[RUN - 1:-1] - sums[:-RUN]) * np.cumprod(np.full(len(starts), pow(int(_MIX), -1, 1 << 64), np.uint64))[:len(starts) - RUN + 1]
+        order = (order + words[RUN - 1:] * powers[RUN - 1]) * _MIX
+        order = (order ^ (order >> np.uint64(32))) * _MIX
+        least = order >> np.uint64(32) << np.uint64(32) | np.arange(len(order), dtype=np.uint64)
+        width, wanted = 1, PASSAGE - RUN + 1
+        while width < wanted:  # least of so many runs from each on, with its number in the lower half
+            step = min(width, wanted - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        least = least[rows[:len(least)] == rows[PASSAGE - 1:]]
+        chosen = np.unique((least & np.uint64(0xFFFFFFFF)).astype(np.int64))
+        row = rows[chosen]
+        found.append((row + first, starts[chosen] - begins[row], ends[chosen + RUN - 1] - begins[row], order[chosen].view(np.int64)))
+    return tuple(np.concatenate(c) for c in zip(*found))
 
 
 def _find_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, starts, ends, hashes, runs = [], [], [], [], []
-        for row, text in enumerate(as_bytes(batch.column(2))):
-            for run, spans in enumerate((line_chunks(text), word_runs(text))):
-                for start, end in spans:
-                    chunk = text[start:end].strip()
-                    if len(chunk) >= MIN_BYTES or run:
-                        rows.append(row)
-                        starts.append(start)
-                        ends.append(end)
-                        hashes.append(xxh64_intdigest(chunk, run))
-                        runs.append(bool(run))
-        at = pa.array(rows, pa.int64())
+        rows, starts, ends, hashes = [], [], [], []
+        texts = as_bytes(batch.column(2))
+        for row, text in enumerate(texts):
+            for start, end in line_chunks(text):
+                chunk = text[start:end].strip()
+                if len(chunk) >= MIN_BYTES:
+                    rows.append(row)
+                    starts.append(start)
+                    ends.append(end)
+                    hashes.append(xxh64_intdigest(chunk))
+        chunks = (np.array(rows, np.int64), np.array(starts, np.int64), np.array(ends, np.int64), np.array(hashes, np.uint64).view(np.int64))
+        runs = word_runs(texts)
+        rows, starts, ends, hashes = (np.concatenate(c) for c in zip(chunks, runs))
+        at = pa.array(rows)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(at), batch.column(1).take(at), pa.array(np.array(hashes, np.uint64).view(np.int64)),
-             pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(runs, pa.bool_())], ["own", "rank", "hash", "start", "end", "run"])
+            [batch.column(0).take(at), batch.column(1).take(at), pa.array(hashes), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32)),
+             pa.array(np.arange(len(rows)) >= len(chunks[0]))], ["own", "rank", "hash", "start", "end", "run"])
+
+
+def _joined(spans: list[tuple[int, int]]) -> list[list[int]]:
+    """Sorted spans with those that touch made one."""
+    out: list[list[int]] = []
+    for start, end in spans:
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(end, out[-1][1])
+        else:
+            out.append([start, end])
+    return out
+
+
+def _covers(spans: list[list[int]], start: int, end: int) -> bool:
+    at = bisect_right(spans, [start, 1 << 62]) - 1
+    return at >= 0 and end <= spans[at][1]
 
 
 def _chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,10 +180,18 @@ def _chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             marks.sort(key=lambda m: (m["run"], m["start"]))
             starts, ends = _words(text) if marks[-1]["run"] else (None, None)
             dropped = [m for m in marks if m["run"] and m["drop"]]
+            spans = _joined([(m["start"], m["end"]) for m in marks if m["drop"] and not m["run"]])
             open_left = {b["start"] for a, b in zip([None, *dropped], dropped) if a is None or a["end"] + 1 < b["start"]}
             open_right = {a["start"] for a, b in zip(dropped, [*dropped[1:], None]) if b is None or a["end"] + 1 < b["start"]}
+            edges, kept = open_left | open_right, set()
             for m in marks:
                 start, end, low, high = m["start"], m["end"], m["start"], m["end"]
+                if m["run"] and m["drop"] and start not in edges and _covers(spans, start, end):
+                    continue  # dropped with the chunks around it
+                if not m["drop"]:
+                    if m["hash"] in kept:
+                        continue  # one copy is enough to compare with
+                    kept.add(m["hash"])
                 if m["run"]:
                     first = int(np.searchsorted(starts, start))
                     if not m["drop"] or start in open_left:
@@ -197,7 +247,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     texts = docs.select(own.alias("own"), "text").join(marks, "own").select("own", "text", "marks").mapInArrow(
         _chunk_texts, "own bigint, hash bigint, drop boolean, start int, end int, before binary, chunk binary, after binary")
     texts = stored(texts, "line-texts")
-    kept = texts.where("not drop").groupBy("hash").agg(F.min(F.struct("before", "chunk", "after")).alias("kept"))
+    # Not grouped by hash, so that both sides of the join are plain scans and Spark can split a very common hash.
+    kept = texts.where("not drop").select("hash", F.struct("before", "chunk", "after").alias("kept"))
     spans = (texts.where("drop").join(kept, "hash").select("own", "start", "end", "before", "chunk", "after", "kept")
              .mapInArrow(_common_spans, "own bigint, start int, end int")
              .groupBy("own").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
