@@ -28,10 +28,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     write never change.
     """
     path = new_output_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so once the driver's JVM has collected their plans as garbage, which may be long after
+    the disks of the executors are full. Worth a call between steps that shuffle whole texts.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def bounded_batches(spark: SparkSession) -> None:
     """Limit Arrow batches by size; Spark's own limit counts rows."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
