@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     This cuts lineage: later jobs read finished files, so a lost executor costs
@@ -28,16 +29,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     write never change.
     """
     path = new_output_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def free_shuffle_files(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
-    It does so once the driver's JVM has collected their plans as garbage, which may be long after
-    the disks of the executors are full. Worth a call between steps that shuffle whole texts.
+    It does so once the driver has collected their plans as garbage, first in Python and then in the JVM, which may be
+    long after the disks of the executors are full. Worth a call between steps that shuffle whole texts.
     """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 

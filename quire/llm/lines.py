@@ -238,7 +238,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1))
     chunks = docs.select(own.alias("own"), rank.alias("rank"), "text").mapInArrow(
         _find_chunks, "own bigint, rank bigint, hash bigint, start int, end int, run boolean")
-    chunks = stored(chunks, "line-chunks")
+    chunks = stored(chunks, "line-chunks", "zstd")
     repeated = (chunks.groupBy("hash").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
                 .where("first < last").select("hash", "first"))
     repeated = stored(repeated, "line-repeats")
@@ -248,7 +248,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(own.alias("own"), "text").join(marks, "own").select("own", "text", "marks").mapInArrow(
         _chunk_texts, "own bigint, hash bigint, drop boolean, start int, end int, before binary, chunk binary, after binary")
-    texts = stored(texts, "line-texts")
+    texts = stored(texts, "line-texts", "zstd")
     free_shuffle_files(docs.sparkSession)
     # Not grouped by hash, so that both sides of the join are plain scans and Spark can split a very common hash.
     kept = texts.where("not drop").select("hash", F.struct("before", "chunk", "after").alias("kept"))
