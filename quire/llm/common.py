@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -14,6 +13,7 @@ from quire.session import new_output_path
 #: Texts sent to a Python worker at once, in bytes. Rows of very long texts make
 #: short batches, so a worker's memory does not depend on how long texts are.
 BATCH_BYTES = 16 * 1024 * 1024
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,26 +21,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, compact: bool = False) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     This cuts lineage: later jobs read finished files, so a lost executor costs
     the tasks it ran and not the steps before, and row numbers given before the
     write never change.
-    """
-    path = new_output_path(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def free_shuffle_files(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now.
 
-    It does so once the driver has collected their plans as garbage, first in Python and then in the JVM, which may be
-    long after the disks of the executors are full. Worth a call between steps that shuffle whole texts.
+    ``compact`` saves disk where texts are shuffled more than once: the table is compressed more, and the shuffle
+    files behind it are deleted as soon as it is written, not when the driver next collects garbage.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    spark = df.sparkSession
+    path = new_output_path(spark, name)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, str(compact or before == "true").lower())
+    try:
+        df.write.option("compression", "zstd" if compact else "snappy").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_batches(spark: SparkSession) -> None:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
 
-from quire.llm.common import as_bytes, blocks, bounded_batches, free_shuffle_files, read_table, stored
+from quire.llm.common import as_bytes, blocks, bounded_batches, read_table, stored
 
 #: A chunk ends after one in so many pairs of lines.
 SPACING = 2
@@ -238,18 +238,16 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1))
     chunks = docs.select(own.alias("own"), rank.alias("rank"), "text").mapInArrow(
         _find_chunks, "own bigint, rank bigint, hash bigint, start int, end int, run boolean")
-    chunks = stored(chunks, "line-chunks", "zstd")
+    chunks = stored(chunks, "line-chunks", compact=True)
     repeated = (chunks.groupBy("hash").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
                 .where("first < last").select("hash", "first"))
-    repeated = stored(repeated, "line-repeats")
-    free_shuffle_files(docs.sparkSession)
+    repeated = stored(repeated, "line-repeats", compact=True)
     marks = (chunks.join(repeated, "hash")
              .groupBy("own").agg(F.collect_set(F.struct("start", "end", "hash", "run", (F.col("rank") > F.col("first")).alias("drop"))).alias("marks")))
 
     texts = docs.select(own.alias("own"), "text").join(marks, "own").select("own", "text", "marks").mapInArrow(
         _chunk_texts, "own bigint, hash bigint, drop boolean, start int, end int, before binary, chunk binary, after binary")
-    texts = stored(texts, "line-texts", "zstd")
-    free_shuffle_files(docs.sparkSession)
+    texts = stored(texts, "line-texts", compact=True)
     # Not grouped by hash, so that both sides of the join are plain scans and Spark can split a very common hash.
     kept = texts.where("not drop").select("hash", F.struct("before", "chunk", "after").alias("kept"))
     spans = (texts.where("drop").join(kept, "hash").select("own", "start", "end", "before", "chunk", "after", "kept")
@@ -269,8 +267,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
         new = pa.array(left, pa.binary()).cast(pa.string())
         return pa.StructArray.from_arrays([new, pa.array(removed, pa.int32())], ["text", "removed"])
 
-    spans = stored(spans, "line-spans")
-    free_shuffle_files(docs.sparkSession)
+    spans = stored(spans, "line-spans", compact=True)
     whole = docs.select(F.struct(*docs.columns).alias("doc"), own.alias("key"))
     found = whole.join(spans, F.col("key") == F.col("own"), "left").select("doc", remove("doc.text", "spans").alias("new"))
     text = F.when(F.col("doc.text").isNotNull(), F.col("new.text")).alias("text")
