@@ -170,35 +170,45 @@ def _covers(spans: list[list[int]], start: int, end: int) -> bool:
     return at >= 0 and end <= spans[at][1]
 
 
+def _structs(lists: pa.Array) -> Iterator[list[tuple]]:
+    """The structs in each list as tuples, read column by column; a null list is empty."""
+    rows = list(zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten())))
+    start = 0
+    for end in lists.value_lengths().fill_null(0).to_numpy().cumsum().tolist():
+        yield rows[start:end]
+        start = end
+
+
 def _chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each marked chunk; of runs also the words around them, save where the next dropped run touches."""
     names = ["own", "hash", "drop", "start", "end", "before", "chunk", "after"]
     kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     for batch in batches:
         found = []
-        for own, text, marks in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist()):
-            marks.sort(key=lambda m: (m["run"], m["start"]))
-            starts, ends = _words(text) if marks[-1]["run"] else (None, None)
-            dropped = [m for m in marks if m["run"] and m["drop"]]
-            spans = _joined([(m["start"], m["end"]) for m in marks if m["drop"] and not m["run"]])
-            open_left = {b["start"] for a, b in zip([None, *dropped], dropped) if a is None or a["end"] + 1 < b["start"]}
-            open_right = {a["start"] for a, b in zip(dropped, [*dropped[1:], None]) if b is None or a["end"] + 1 < b["start"]}
-            edges, kept = open_left | open_right, set()
-            for m in marks:
-                start, end, low, high = m["start"], m["end"], m["start"], m["end"]
-                if m["run"] and m["drop"] and start not in edges and _covers(spans, start, end):
-                    continue  # dropped with the chunks around it
-                if not m["drop"]:
-                    if m["hash"] in kept:
-                        continue  # one copy is enough to compare with
-                    kept.add(m["hash"])
-                if m["run"]:
+        for own, text, marks in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), _structs(batch.column(2))):
+            marks.sort()  # chunks, then runs, each by their start
+            starts, ends = _words(text) if marks[-1][0] else (None, None)
+            dropped = [(start, end) for run, start, end, _, drop in marks if run and drop]
+            spans = _joined([(start, end) for run, start, end, _, drop in marks if drop and not run])
+            open_left = {b[0] for a, b in zip([None, *dropped], dropped) if a is None or a[1] + 1 < b[0]}
+            open_right = {a[0] for a, b in zip(dropped, [*dropped[1:], None]) if b is None or a[1] + 1 < b[0]}
+            kept = set()
+            for run, start, end, chunk, drop in marks:
+                low, high = start, end
+                if drop:
+                    if run and start not in open_left and start not in open_right and _covers(spans, start, end):
+                        continue  # dropped with the chunks around it
+                elif chunk in kept:
+                    continue  # one copy is enough to compare with
+                else:
+                    kept.add(chunk)
+                if run and (not drop or start in open_left or start in open_right):
                     first = int(np.searchsorted(starts, start))
-                    if not m["drop"] or start in open_left:
+                    if not drop or start in open_left:
                         low = int(starts[max(0, first - PASSAGE + RUN)])
-                    if not m["drop"] or start in open_right:
+                    if not drop or start in open_right:
                         high = int(ends[min(len(ends), first + PASSAGE) - 1])
-                found.append((own, m["hash"], m["drop"], start, end, text[low:start], text[start:end].strip(), text[end:high]))
+                found.append((own, chunk, drop, start, end, text[low:start], text[start:end].strip(), text[end:high]))
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found) if found else [()] * len(names), kinds)], names)
 
 
@@ -216,10 +226,11 @@ def _common_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Spans that a document shares with the kept copy. Chunks with equal hashes but different bytes are left alone."""
     for batch in batches:
         found = []
-        for own, start, end, before, chunk, after, kept in zip(*(c.to_pylist() for c in batch.columns)):
-            if chunk == kept["chunk"]:
-                start -= before and _shared(_BEFORE.findall(before)[::-1], _BEFORE.findall(kept["before"])[::-1]) or 0
-                end += after and _shared(_AFTER.findall(after), _AFTER.findall(kept["after"])) or 0
+        columns = [*batch.columns[:-1], *batch.columns[-1].flatten()]
+        for own, start, end, before, chunk, after, kept_before, kept, kept_after in zip(*(c.to_pylist() for c in columns)):
+            if chunk == kept:
+                start -= before and _shared(_BEFORE.findall(before)[::-1], _BEFORE.findall(kept_before)[::-1]) or 0
+                end += after and _shared(_AFTER.findall(after), _AFTER.findall(kept_after)) or 0
                 found.append((own, start, end))
         yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))],
                                          ["own", "start", "end"])
@@ -243,7 +254,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
                 .where("first < last").select("hash", "first"))
     repeated = stored(repeated, "line-repeats", compact=True)
     marks = (chunks.join(repeated, "hash")
-             .groupBy("own").agg(F.collect_set(F.struct("start", "end", "hash", "run", (F.col("rank") > F.col("first")).alias("drop"))).alias("marks")))
+             .groupBy("own").agg(F.collect_set(F.struct("run", "start", "end", "hash", (F.col("rank") > F.col("first")).alias("drop"))).alias("marks")))
 
     texts = docs.select(own.alias("own"), "text").join(marks, "own").select("own", "text", "marks").mapInArrow(
         _chunk_texts, "own bigint, hash bigint, drop boolean, start int, end int, before binary, chunk binary, after binary")
@@ -257,13 +268,13 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     @arrow_udf("text string, removed int")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         left, removed = [], []
-        for text, own in zip(as_bytes(texts), spans.to_pylist()):
+        for text, own in zip(as_bytes(texts), _structs(spans)):
             parts, at = [], 0
-            for start, end in sorted((s["start"], s["end"]) for s in own or ()):
+            for start, end in sorted(own):
                 parts.append(text[at:start])
                 at = max(at, end)
             left.append(b"".join([*parts, text[at:]]))
-            removed.append(len(own or ()))
+            removed.append(len(own))
         new = pa.array(left, pa.binary()).cast(pa.string())
         return pa.StructArray.from_arrays([new, pa.array(removed, pa.int32())], ["text", "removed"])
 
