@@ -8,6 +8,7 @@ the least cosine meets in some table. Vectors that share a bucket are compared e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from math import ceil, erf, exp, log, pi, sqrt
 
 import numpy as np
@@ -25,6 +26,8 @@ MISS = 1e-4
 #: Unrelated vectors that a bucket should hold at most on average, and vectors compared at once. Fuller buckets are split.
 BUCKET, CELL = 128, 2048
 SEED = 11
+#: Vectors and directions are rounded to this part of one before they are multiplied.
+_FINE = 1 << 18
 
 
 def meeting_chance(distance: float, step: float = STEP) -> float:
@@ -42,46 +45,69 @@ def table_sizes(rows: int, min_cosine: float) -> tuple[int, int]:
     return width, max(1, ceil(log(MISS) / log(max(1 - near**width, 1e-300)))) if near < 1 else 1
 
 
-def _normalised(vectors: list[bytes]) -> np.ndarray:
-    found = np.frombuffer(b"".join(vectors), np.float64).reshape(len(vectors), -1)
+@lru_cache(maxsize=8)
+def _directions(size: int, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random directions for vectors of a length, their shifts, and odd numbers that mix the steps of a bucket."""
+    rng = np.random.default_rng((SEED, size))
+    return (np.rint(rng.normal(size=(size, columns)) * _FINE), rng.uniform(size=columns),
+            np.random.default_rng(SEED).integers(1, 1 << 62, columns) | 1)
+
+
+def bucket_codes(unit: np.ndarray, width: int, tables: int, upto: int | None = None) -> np.ndarray:
+    """Bucket of each normalised vector in each table, or in the first ``upto`` tables.
+
+    Vectors and directions are rounded to whole numbers whose products add up exactly, so a vector has the
+    same codes wherever and with whatever other vectors they are computed.
+    """
+    directions, shifts, mix = _directions(unit.shape[1], tables * width)
+    columns = (tables if upto is None else upto) * width
+    steps = np.floor(np.rint(unit * _FINE) @ directions[:, :columns] / (STEP * _FINE * _FINE) + shifts[:columns])
+    codes = (steps.astype(np.int64) * mix[:columns]).reshape(len(unit), -1, width).sum(axis=2) + unit.shape[1]
+    return codes ^ (codes >> 31)
+
+
+def _unit(vectors: list[list[float]]) -> np.ndarray:
+    found = np.array(vectors, np.float64)
+    found /= np.abs(found).max(axis=1, keepdims=True)  # squares of huge components stay finite
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
+def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors = batch.column("vector").to_pylist()
+        units = pa.array([_unit([v])[0].tobytes() for v in vectors], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("copies"), units], ["id", "copies", "vector"])
+
+
 def _bucket(width: int, tables: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, copies, vectors = (c.to_pylist() for c in batch.columns)
-            vectors = [np.array(v, np.float64) / np.abs(v).max() for v in vectors]  # squares of huge components stay finite
+            ids, vectors = (c.to_pylist() for c in batch.columns)
             for size in sorted({len(v) for v in vectors}):
                 at = [i for i, v in enumerate(vectors) if len(v) == size]
-                raw = [vectors[i].tobytes() for i in at]
-                rng = np.random.default_rng((SEED, size))
-                cut = np.floor(_normalised(raw) @ rng.normal(size=(size, tables * width)) / STEP + rng.uniform(size=tables * width))
-                mix = np.random.default_rng(SEED).integers(1, 1 << 62, tables * width) | 1
-                codes = (cut.astype(np.int64) * mix).reshape(len(at), tables, width).sum(axis=2) + size
-                codes ^= codes >> 31
-                n = np.arange(len(at)).repeat(tables)
-                pick = lambda values, kind: pa.array(values, kind).take(pa.array(n))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes.ravel() * tables + np.tile(np.arange(tables), len(at))), pick([ids[i] for i in at], pa.int64()),
-                     pick([copies[i] for i in at], pa.int64()), pick(raw, pa.binary()), pick([c.tobytes() for c in codes], pa.binary()),
-                     pa.array(np.tile(np.arange(tables), len(at)), pa.int32())], ["bucket", "id", "copies", "vector", "codes", "table"])
+                codes = bucket_codes(np.frombuffer(b"".join([vectors[i] for i in at])).reshape(len(at), -1), width, tables)
+                table = np.tile(np.arange(tables), len(at))
+                yield pa.RecordBatch.from_arrays([pa.array(codes.ravel() * tables + table), pa.array(np.array([ids[i] for i in at]).repeat(tables)),
+                                                  pa.array(table, pa.int32())], ["bucket", "id", "table"])
     return of
 
 
-def _compare(min_cosine: float):
+def _compare(min_cosine: float, width: int, tables: int):
     def cell(rows: list[tuple]) -> tuple[list[int], list[int], list[int]]:
-        ids, copies, side = (np.array([r[i] for r in rows]) for i in (1, 2, 6))
-        found = _normalised([r[3] for r in rows])
-        linked = found @ found.T >= min_cosine
+        ids, copies, side = (np.array([r[i] for r in rows]) for i in (1, 5, 3))
+        unit = np.frombuffer(b"".join([r[6] for r in rows])).reshape(len(rows), -1)
+        linked = unit @ unit.T >= min_cosine
         np.fill_diagonal(linked, False)
-        if rows[0][7]:  # of two parts of a bucket only pairs between them are new
+        if rows[0][4]:  # of two parts of a bucket only pairs between them are new
             linked &= side[:, None] != side[None, :]
         if not linked.any():
             return [], [], []
         a, b = np.nonzero(linked)
-        codes = np.frombuffer(b"".join(r[4] for r in rows), np.int64).reshape(len(rows), -1)
-        table, first = rows[0][5], np.ones(len(a), bool)
+        touched, table = np.unique(a), rows[0][2]
+        codes = np.zeros((len(rows), table), np.int64)
+        if table:
+            codes[touched] = bucket_codes(unit[touched], width, tables, table)
+        first = np.ones(len(a), bool)
         for t in range(table):  # a pair counts in the first table where it meets
             first &= codes[a, t] != codes[b, t]
         links = np.bincount(a[first], copies[b[first]], len(rows)).astype(np.int64)
@@ -92,7 +118,6 @@ def _compare(min_cosine: float):
             if (low == label).all():
                 break
             label = low
-        touched = np.unique(a)
         return ids[touched].tolist(), links[touched].tolist(), ids[label[touched]].tolist()
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,16 +153,17 @@ def cosine_links(vectors: DataFrame, min_cosine: float) -> DataFrame:
     """
     bounded_batches(vectors.sparkSession)
     width, tables = table_sizes(vectors.count(), min_cosine)
-    rows = stored(vectors.select("id", "copies", "vector").mapInArrow(
-        _bucket(width, tables), "bucket bigint, id bigint, copies bigint, vector binary, codes binary, table int"), "vector-buckets")
+    units = stored(vectors.select("id", "copies", "vector").mapInArrow(_normalise, "id bigint, copies bigint, vector binary"), "vector-units")
+    rows = stored(units.select("id", "vector").mapInArrow(_bucket(width, tables), "bucket bigint, id bigint, table int"), "vector-buckets")
     sizes = stored(rows.groupBy("bucket").count().where("count > 1"), "vector-sizes")
-    parts = F.ceil(F.col("count") / CELL).cast("int")
-    dealt = (rows.join(sizes, "bucket").withColumn("parts", parts).withColumn("part", F.expr("int(pmod(xxhash64(id), parts))"))
-             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-             .select("bucket", "id", "copies", "vector", "codes", "table", "part", (F.col("part") != F.col("other")).alias("between"),
-                     F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    cells = ["bucket", "low", "high"]
-    return dealt.repartition(*cells).sortWithinPartitions(*cells).mapInArrow(_compare(min_cosine), "id bigint, links bigint, near bigint")
+    dealt = (rows.join(sizes, "bucket").withColumn("parts", F.ceil(F.col("count") / CELL).cast("int"))
+             .withColumn("part", F.expr("int(pmod(xxhash64(id), parts))")))
+    cells = ["bucket", "low", "high", "length"]
+    met = (dealt.join(units, "id").withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+           .select("bucket", "id", "table", "part", (F.col("part") != F.col("other")).alias("between"), "copies", "vector",
+                   F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), F.length("vector").alias("length")))
+    return (met.repartition(*cells).sortWithinPartitions(*cells)
+            .mapInArrow(_compare(min_cosine, width, tables), "id bigint, links bigint, near bigint"))
 
 
 def near_duplicate_vectors(table: DataFrame, min_cosine: float = 0.95) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from quire.llm.components import connected_components
-from quire.llm.embeddings import near_duplicate_vectors
+from quire.llm.embeddings import bucket_codes, near_duplicate_vectors
 from quire.llm.simhash import (BITS, BUCKET_PROBES, choose_thresholds, fingerprint_groups, group_bits, keep_one_per_group, links,
                                simhash_groups, text_fingerprint)
 
@@ -103,3 +103,11 @@ def test_vectors_match_brute_force(spark):
     roots = _roots(range(len(rows)), list(zip(*map(np.ndarray.tolist, np.nonzero(linked)))))
     assert [got[i].n_links for i in range(len(vectors))] == linked.sum(axis=1).tolist()
     assert {i: got[i].component_id for i in got} == roots and all(got[i].kept == (roots[i] == i) for i in got)
+
+
+def test_bucket_codes_do_not_depend_on_the_batch():
+    unit = np.random.default_rng(3).normal(size=(500, 700))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    codes = bucket_codes(unit, 5, 30)
+    assert (np.vstack([bucket_codes(unit[i:i + 1], 5, 30) for i in range(500)]) == codes).all()
+    assert (bucket_codes(unit[7:90], 5, 30, 12) == codes[7:90, :12]).all()
