@@ -132,9 +132,12 @@ def _dangling_rows(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     return df.agg(F.coalesce(F.sum(F.when(dangling, F.col("_rows"))), F.lit(0)).cast("long").alias("findings"))
 
 
-def integrity_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+def integrity_summary(tables: Mapping[str, DataFrame], duplicates: DataFrame | None = None) -> DataFrame:
     """Findings per (table, rule): offending rows for not_null, tier_domain and
-    dangling_reference; distinct duplicated key values for duplicate_key."""
+    dangling_reference; distinct duplicated key values for duplicate_key.
+
+    ``duplicates`` has a row with the ``table_name`` of each duplicated key, where a job has found them already.
+    """
     parts = []
     for name, columns in REQUIRED.items():
         df = tables[name]
@@ -147,7 +150,7 @@ def integrity_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
                      .select(F.lit(name).alias("table_name"), F.lit("dangling_reference").alias("rule"), "findings"))
     parts.append(tables["accounts"].agg(F.count_if(_tier_off_domain()).alias("findings"))
                  .select(F.lit("accounts").alias("table_name"), F.lit("tier_domain").alias("rule"), "findings"))
-    dup = (check_unique(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("findings"))
+    dup = ((check_unique(tables) if duplicates is None else duplicates).groupBy("table_name").agg(F.count(F.lit(1)).alias("findings"))
            .select("table_name", F.lit("duplicate_key").alias("rule"), "findings"))
     parts.append(dup)
     return _union(parts).where(F.col("findings") > 0).select("table_name", "rule", F.col("findings").cast("long"))

@@ -50,7 +50,9 @@ def append_usage(rows: DataFrame, path: str, as_of: dt.datetime) -> DataFrame:
         undated = rows.where(F.col("created_at").isNull()).select("id").distinct()
         again = undated.join(stored.select("id"), "id", "left_semi")
         new = timed.join(again, "id", "left_anti")
-    new.select("id", "user_id", "action", "created_at", "month").write.mode("append").partitionBy("month").parquet(path)
+    # Rows of a month go to few files: Spark merges small months and splits large ones.
+    new = new.select("id", "user_id", "action", "created_at", "month").hint("rebalance", F.col("month"))
+    new.write.mode("append").partitionBy("month").parquet(path)
     return read_stored_usage(spark, path)
 
 

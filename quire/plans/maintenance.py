@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import integrity as integ
 from quire.operators import maintenance as mt
@@ -56,8 +57,8 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly audit: writes the detailed findings table and returns counts per table and rule."""
     tables = service_tables(spark, data_dir)
-    write_table(integ.integrity_findings(tables), "integrity_findings")
-    return integ.integrity_summary(tables)
+    findings = write_table(integ.integrity_findings(tables), "integrity_findings")
+    return integ.integrity_summary(tables, findings.where(F.col("rule") == "duplicate_key"))
 
 
 def install_presets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,3 +31,12 @@ def test_defaults_and_partitions(spark):
     assert out["1"].action == "export_pdf" and out["1"].month == dt.date(2024, 6, 1)
     assert out["2"].month == dt.date(2024, 5, 1)
     assert sorted(p for p in os.listdir(path) if p.startswith("month=")) == ["month=2024-05-01", "month=2024-06-01"]
+
+
+def test_a_month_is_stored_in_few_files(spark, tmp_path):
+    rows = spark.range(4000).repartition(8).selectExpr(
+        "string(id) id", "'u' user_id", "'export' action", "timestamp'2024-01-05' + make_dt_interval(int(id % 90)) created_at")
+    path = str(tmp_path / "usage")
+    assert append_usage(rows, path, AS_OF).count() == 4000
+    assert {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "usage").glob("month=*")} == {
+        f"month=2024-0{m}-01": 1 for m in (1, 2, 3, 4)}
