@@ -30,7 +30,8 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     In order of ``seq``, the text of a message is that of its last edit or regeneration
     followed by all later pieces. Its role is the last one given. Null texts are empty;
-    events with the same ``seq`` follow in order of their text.
+    events with the same ``seq`` follow in order of their text. An event that the log holds twice
+    counts once.
     """
     own = "PARTITION BY conv_id, message"
     current = events.select(
@@ -38,7 +39,7 @@ def fold_events(events: DataFrame) -> DataFrame:
         F.expr(f"max(CASE WHEN role IS NOT NULL THEN struct(seq, role) END) OVER ({own})").alias("named"))
     return (current.where("reset IS NULL OR seq >= reset").groupBy("conv_id", "message")
             .agg(F.max("named")["role"].alias("role"),
-                 F.array_sort(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text")))).alias("parts"))
+                 F.array_sort(F.collect_set(F.struct("seq", F.coalesce("text", F.lit("")).alias("text")))).alias("parts"))
             .select("conv_id", "message", "role", F.array_join("parts.text", "").alias("text")))
 
 
