@@ -111,3 +111,11 @@ def test_bucket_codes_do_not_depend_on_the_batch():
     codes = bucket_codes(unit, 5, 30)
     assert (np.vstack([bucket_codes(unit[i:i + 1], 5, 30) for i in range(500)]) == codes).all()
     assert (bucket_codes(unit[7:90], 5, 30, 12) == codes[7:90, :12]).all()
+
+
+def test_vectors_of_other_lengths_and_sizes(spark):
+    rows = [(1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (3, [1.0, 1.0, 0.0]), (4, [1.0, 1.0, 0.01]), (5, None), (5, None)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(vectors).collect())
+    assert got == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (5, 0, 5)]
+    assert near_duplicate_vectors(vectors.limit(0)).count() == 0
