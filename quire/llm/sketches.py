@@ -9,12 +9,13 @@ is known. If the cells are too few for the difference, both versions get more.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 from quire.llm.common import as_bytes, bounded_batches
 
@@ -24,7 +25,7 @@ CELLS, GROWTH = 12, 4
 PLACES = 3
 #: A cell: how many paragraphs it holds, and the sums of their hashes, of a check value of each hash and of their bytes.
 _FIELDS = ("count", "hashes", "checks", "bytes")
-_MIX = np.uint64(0xFF51AFD7ED558CCD)
+_MIX, _ROW = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xD6E8FEB86659FD93)
 
 
 def _mix(hashes: np.ndarray, seed: int) -> np.ndarray:
@@ -33,90 +34,101 @@ def _mix(hashes: np.ndarray, seed: int) -> np.ndarray:
 
 
 class _Paragraphs:
-    """Paragraphs of a list of texts: the row of each, its hash and its bytes. A repeated paragraph has a hash for each time."""
+    """Paragraphs of a list of texts, text by text: the hash, check value and bytes of each. A repeated paragraph has a hash for each time."""
 
     def __init__(self, texts: list[bytes]):
         parts = [text.replace(b"\n", b"\n\0").replace(b". ", b". \0").split(b"\0") for text in texts]
-        rows = np.arange(len(texts)).repeat([len(p) for p in parts])
-        hashes = np.fromiter((xxh3_64_intdigest(p) for part in parts for p in part), np.uint64, len(rows))
-        sizes = np.fromiter((len(p) for part in parts for p in part), np.int64, len(rows))
-        order = np.lexsort((hashes, rows))
-        rows, hashes, self.sizes = rows[order], hashes[order], sizes[order]
-        first = np.ones(len(rows), bool)
-        first[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+        self.counts = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.starts = self.counts.cumsum() - self.counts
+        rows = np.arange(len(texts)).repeat(self.counts)
+        hashes = np.frombuffer(b"".join(map(xxh3_64_digest, chain.from_iterable(parts))), ">u8").astype(np.uint64)
+        self.sizes = np.fromiter(map(len, chain.from_iterable(parts)), np.int64, len(rows))
+        order, first = _grouped(rows, hashes)
         at = np.arange(len(rows))
-        time = at - np.maximum.accumulate(np.where(first, at, 0))
-        self.rows, self.hashes = rows, hashes + time.astype(np.uint64) * _MIX
+        times = np.empty(len(rows), np.uint64)
+        times[order] = at - np.maximum.accumulate(np.where(first, at, 0))
+        self.hashes = hashes + times * _MIX
+        self.checks = _mix(self.hashes, 0)
         self.bytes = np.bincount(rows, self.sizes, len(texts)).astype(np.int64)
 
-    def of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Paragraphs of the chosen rows, renumbered in their order."""
-        place = np.full(len(self.bytes), -1)
-        place[chosen] = np.arange(len(chosen))
-        kept = place[self.rows] >= 0
-        return place[self.rows[kept]], self.hashes[kept], self.sizes[kept]
+    def cells(self, texts: np.ndarray, width: int) -> dict[str, np.ndarray]:
+        """Cells of the texts at the given places, ``width`` for each text."""
+        counts = self.counts[texts]
+        rows = np.arange(len(texts)).repeat(counts)
+        chosen = np.arange(len(rows)) + (self.starts[texts] - counts.cumsum() + counts).repeat(counts)
+        cells = {f: np.zeros(len(texts) * width, np.uint64 if f in ("hashes", "checks") else np.int64) for f in _FIELDS}
+        hashes = self.hashes[chosen]
+        _add(cells, _places(rows, hashes, width), np.ones(len(rows), np.int64), hashes, self.checks[chosen], self.sizes[chosen])
+        return cells
 
 
-def _add(cells: dict[str, np.ndarray], rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, signs: np.ndarray | int) -> None:
-    """Add paragraphs to the cells of their rows, or take them out where the sign is -1."""
-    width = cells["count"].shape[1] // PLACES
-    wrapped = np.asarray(signs, np.int64).astype(np.uint64)
-    for place in range(PLACES):
-        at = (rows, (_mix(hashes, place + 1) % np.uint64(width)).astype(np.int64) + place * width)
-        np.add.at(cells["count"], at, signs)
-        np.add.at(cells["hashes"], at, hashes * wrapped)
-        np.add.at(cells["checks"], at, _mix(hashes, 0) * wrapped)
-        np.add.at(cells["bytes"], at, sizes * signs)
+def _grouped(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal hashes of a row side by side, and which of them come first in it."""
+    order = np.argsort(hashes + rows.astype(np.uint64) * _ROW)
+    rows, hashes = rows[order], hashes[order]
+    first = np.ones(len(order), bool)
+    first[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    return order, first
 
 
-def _empty(rows: int, width: int) -> dict[str, np.ndarray]:
-    return {f: np.zeros((rows, width), np.uint64 if f in ("hashes", "checks") else np.int64) for f in _FIELDS}
+def _places(rows: np.ndarray, hashes: np.ndarray, width: int) -> list[np.ndarray]:
+    """The cells that hold each paragraph, where every row has ``width`` cells."""
+    part = width // PLACES
+    return [rows * width + place * part + (_mix(hashes, place + 1) % np.uint64(part)).astype(np.int64) for place in range(PLACES)]
 
 
-def _peel(cells: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+def _add(cells: dict[str, np.ndarray], places: list[np.ndarray], *values: np.ndarray) -> None:
+    for at in places:
+        for field, value in zip(_FIELDS, values):
+            np.add.at(cells[field], at, value)
+
+
+def _peel(cells: dict[str, np.ndarray], width: int) -> tuple[np.ndarray, ...]:
     """Row, hash, bytes and sign of all paragraphs that can be told from subtracted cells, which are taken out."""
     found = []
+    at = np.flatnonzero(np.abs(cells["count"]) == 1)
     while True:
-        rows, at = np.nonzero(np.abs(cells["count"]) == 1)
-        signs = cells["count"][rows, at]
-        hashes = cells["hashes"][rows, at] * signs.astype(np.uint64)
-        sizes = cells["bytes"][rows, at] * signs
-        sound = _mix(hashes, 0) * signs.astype(np.uint64) == cells["checks"][rows, at]
-        rows, hashes, sizes, signs = (x[sound] for x in (rows, hashes, sizes, signs))
-        order = np.lexsort((hashes, rows))
-        first = np.ones(len(order), bool)
-        first[1:] = (np.diff(rows[order]) != 0) | (hashes[order][1:] != hashes[order][:-1])
-        rows, hashes, sizes, signs = (x[order][first] for x in (rows, hashes, sizes, signs))
-        if not len(rows):
-            return tuple(np.concatenate(c) for c in zip(*found)) if found else (rows, hashes, sizes, signs)
+        signs, checks = cells["count"][at], cells["checks"][at]
+        wrapped = signs.astype(np.uint64)
+        hashes = cells["hashes"][at] * wrapped
+        sound = np.flatnonzero(_mix(hashes, 0) * wrapped == checks)
+        order, first = _grouped(at[sound] // width, hashes[sound])
+        one = sound[order[first]]
+        rows, hashes, sizes, signs = at[one] // width, hashes[one], cells["bytes"][at[one]] * signs[one], signs[one]
         found.append((rows, hashes, sizes, signs))
-        _add(cells, rows, hashes, sizes, -signs)
+        if not len(rows):
+            return tuple(np.concatenate(c) for c in zip(*found))
+        places = _places(rows, hashes, width)
+        _add(cells, places, -signs, hashes * (-signs).astype(np.uint64), -checks[one], -sizes * signs)
+        # Only cells that lost a paragraph can have come down to one.
+        at = np.concatenate(places)
+        at = at[np.abs(cells["count"][at]) == 1]
 
 
-def _fingerprints(texts: _Paragraphs) -> list[bytes]:
-    cells = _empty(len(texts.bytes), CELLS)
-    _add(cells, texts.rows, texts.hashes, texts.sizes, 1)
-    packed = np.concatenate([cells["count"].astype("<i4").view(np.uint8), cells["hashes"].astype("<u8").view(np.uint8),
-                             cells["checks"].astype("<u4").view(np.uint8), cells["bytes"].astype("<i4").view(np.uint8)], axis=1)
-    return [row.tobytes() for row in packed]
+def _fingerprints(cells: dict[str, np.ndarray]) -> np.ndarray:
+    """Fingerprints of texts with ``CELLS`` cells each."""
+    packed = [cells[f].astype(kind).reshape(-1, CELLS).view(np.uint8) for f, kind in zip(_FIELDS, ("<i4", "<u8", "<u4", "<i4"))]
+    return np.array([row.tobytes() for row in np.concatenate(packed, axis=1)], object)
 
 
-def _differences(old: _Paragraphs, new: _Paragraphs) -> tuple[np.ndarray, ...]:
-    """Row, hash, bytes and sign (1: only old, -1: only new) of all paragraphs that are not in both versions."""
-    open_rows, width, found = np.arange(len(old.bytes)), CELLS, []
-    while len(open_rows):
-        cells = _empty(len(open_rows), width)
-        _add(cells, *old.of(open_rows), 1)
-        minus = _empty(len(open_rows), width)
-        _add(minus, *new.of(open_rows), 1)
-        for field in _FIELDS:
-            cells[field] -= minus[field]
-        rows, *told = _peel(cells)
-        failed = (cells["count"] != 0).any(axis=1) | (cells["hashes"] != 0).any(axis=1)
+def _differences(texts: _Paragraphs, cells: dict[str, np.ndarray], old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, hash, bytes and sign (1: only old, -1: only new) of all paragraphs that are not in both versions.
+
+    ``old`` and ``new`` are places in ``texts``, whose fingerprints have the given cells.
+    """
+    open_rows, width, found = np.arange(len(old)), CELLS, []
+    minus = {f: (c.reshape(-1, CELLS)[old] - c.reshape(-1, CELLS)[new]).ravel() for f, c in cells.items()}
+    while True:
+        rows, *told = _peel(minus, width)
+        failed = ((minus["count"] != 0) | (minus["hashes"] != 0)).reshape(-1, width).any(axis=1)
         known = ~failed[rows]
         found.append((open_rows[rows[known]], *(x[known] for x in told)))
         open_rows, width = open_rows[failed], width * GROWTH
-    return tuple(np.concatenate(c) for c in zip(*found))
+        if not len(open_rows):
+            return tuple(np.concatenate(c) for c in zip(*found))
+        minus, less = (texts.cells(version[open_rows], width) for version in (old, new))
+        for field in _FIELDS:
+            minus[field] -= less[field]
 
 
 def _lists(rows: np.ndarray, hashes: np.ndarray, count: int) -> pa.Array:
@@ -130,16 +142,20 @@ def _compare(versions: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            *kept, old = batch.columns[:-versions]
-            olds = _Paragraphs(as_bytes(old))
-            out = [pa.array(_fingerprints(olds), pa.binary())]
-            for column in batch.columns[-versions:]:
-                new = _Paragraphs(as_bytes(column))
-                rows, hashes, sizes, signs = _differences(olds, new)
-                both, apart = olds.bytes + new.bytes, np.bincount(rows, sizes, batch.num_rows)
+            kept = batch.columns[:-versions - 1]
+            # A text that several rows or columns hold is taken apart once.
+            places: dict[bytes, int] = {}
+            old, *news = [np.array([places.setdefault(text, len(places)) for text in as_bytes(column)]) for column in batch.columns[-versions - 1:]]
+            texts = _Paragraphs(list(places))
+            cells = texts.cells(np.arange(len(places)), CELLS)
+            prints = _fingerprints(cells)
+            out = [pa.array(prints[old], pa.binary())]
+            for new in news:
+                rows, hashes, sizes, signs = _differences(texts, cells, old, new)
+                both, apart = texts.bytes[old] + texts.bytes[new], np.bincount(rows, sizes, batch.num_rows)
                 likeness = np.where(both == 0, 1.0, 1 - apart / np.maximum(both, 1))
                 only = [_lists(rows[signs == s], hashes[signs == s], batch.num_rows) for s in (1, -1)]
-                out.append(pa.StructArray.from_arrays([pa.array(_fingerprints(new), pa.binary()), pa.array(likeness), *only],
+                out.append(pa.StructArray.from_arrays([pa.array(prints[new], pa.binary()), pa.array(likeness), *only],
                                                       ["fingerprint", "likeness", "removed", "added"]))
             yield pa.RecordBatch.from_arrays(kept + out, batch.schema.names[:len(kept)] + ["fingerprint"] + batch.schema.names[-versions:])
     return of
