@@ -240,3 +240,15 @@ def test_shared_address_does_not_multiply_events(spark):
     found.collect()
     rows = _joined_rows(found._jdf.queryExecution().executedPlan())
     assert rows and max(rows) <= 400
+
+
+@pytest.mark.parametrize("job", [bill.replay_with_upgrades, bill.first_upgrades, bill.account_history])
+def test_replays_send_no_growing_table_through_the_driver(spark, tmp_path, job):
+    tables = {}
+    for name in ("accounts", "billing_events", "subscriptions", "prices"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}")
+        tables[name] = spark.read.parquet(f"{tmp_path}/{name}")
+    found = job(tables["accounts"], bill.decode_events(tables["billing_events"]), tables["subscriptions"], tables["prices"])
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("SortMergeJoin" in line for line in plan)
+    assert [line for line in plan if "BroadcastHashJoin" in line and "_price" not in line] == []
